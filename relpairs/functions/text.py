@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 # Separator placed between query and passage in the combined pair text.
 PAIR_SEPARATOR = " [SEP] "
 
-# Identifiers of the raw files are decimal digit strings.
-DIGITS_PATTERN = r"^[0-9]+$"
+# Identifiers of the raw files are decimal digit strings.  \A and \z anchor
+# at the very ends (Java's $ would also match before a final newline).
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # A text is blank when it holds only spaces, tabs, CR and LF (or nothing).
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
 
 def pair_text(query: Column, passage: Column, sep: str = PAIR_SEPARATOR) -> Column:
