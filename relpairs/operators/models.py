@@ -145,3 +145,11 @@ def naive_bayes_parameters(train_rows: DataFrame, train_weights: DataFrame,
                 "log_prob"),
         )
     )
+
+
+def active_slicer(rows: DataFrame, features_col: str = "features") -> VectorSlicer | None:
+    """A slicer keeping the feature columns that are non-zero in ``rows`` (None if none)."""
+    indices = active_buckets(rows, features_col)
+    if not indices:
+        return None
+    return VectorSlicer(inputCol=features_col, outputCol="compact_features", indices=indices)

@@ -124,3 +124,19 @@ FOLDS_SQL = _with(f"""
 SELECT qid, docid, label, CAST(floor(3 * {_u('fold', 'qid', 'docid')}) AS INTEGER) AS fold
 FROM pair_dataset
 WHERE {_u('split', 'qid', 'docid')} < 0.8 AND {_u('tune', 'qid', 'docid')} < 0.5""")
+
+
+REFRESHED_PAIR_DATASET_SQL = PAIR_DATASET_SQL.replace(
+    "WITH ", "WITH merged_qrels AS (" + """
+  SELECT qid, NULL AS unused, docid, relevance FROM (
+    SELECT coalesce(w.qid, b.qid) AS qid, coalesce(w.docid, b.docid) AS docid,
+           CASE WHEN w.qid IS NOT NULL THEN w.relevance ELSE b.relevance END AS relevance
+    FROM (SELECT qid, docid, max(relevance) AS relevance FROM qrels
+          WHERE qid IS NOT NULL AND docid IS NOT NULL AND relevance IS NOT NULL
+          GROUP BY qid, docid) b
+    FULL JOIN (SELECT qid, docid, relevance FROM (
+                 SELECT *, row_number() OVER (PARTITION BY qid, docid
+                        ORDER BY judged_at DESC, received_at DESC, update_id DESC) AS rn
+                 FROM qrel_updates) WHERE rn = 1) w
+      ON b.qid = w.qid AND b.docid = w.docid)
+  WHERE relevance IS NOT NULL),""", 1).replace("FROM qrels\n  WHERE qid IN", "FROM merged_qrels\n  WHERE qid IN", 1)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw, headerless TSV layouts of the three inputs.
@@ -27,18 +28,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    # Default CSV options otherwise: an empty field or a malformed integer
-    # becomes null, short lines are padded with nulls, extra fields are
-    # dropped and a field's leading (and matching closing) double quote is
-    # stripped.  The fixed schema avoids an inference pass over the files.
-    return (
-        spark.read.option("sep", "\t")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
+def _field(value: Column) -> Column:
+    """One raw field: a leading double quote is dropped, and with it a closing
+    double quote at the very end; an empty result is null."""
+    quoted = value.startswith('"')
+    inner = (
+        F.when(quoted & (F.length(value) >= 2) & value.endswith('"'),
+               value.substr(F.lit(2), F.length(value) - 2))
+        .when(quoted, value.substr(F.lit(2), F.length(value)))
+        .otherwise(value)
     )
+    return F.when(inner != "", inner)
+
+
+def _read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headerless tab-separated lines with a fixed schema, one row per non-empty line.
+
+    Missing fields are null and extra fields are dropped; integer fields that
+    are empty or not 32-bit integers read as null.  Lines are split by the
+    text source, so files are read in parallel splits and nothing is quoted
+    across lines.  Unlike the CSV source, a line made only of tabs and spaces
+    still yields its row.
+    """
+    lines = spark.read.text(path).where(F.col("value") != "")
+    parts = F.split(F.col("value"), "\t", -1)
+    cols = []
+    for i, field in enumerate(schema.fields):
+        raw = _field(F.get(parts, i))
+        if isinstance(field.dataType, T.StringType):
+            cols.append(raw.alias(field.name))
+        else:
+            cols.append(raw.try_cast(field.dataType).alias(field.name))
+    return lines.select(*cols)
 
 
 def read_queries_tsv(spark: SparkSession, path: str) -> DataFrame:
