@@ -56,6 +56,13 @@ def missingness(df: DataFrame, columns: dict[str, str] | None = None) -> DataFra
     ])
 
 
+def _lengths(df: DataFrame) -> DataFrame:
+    return df.select(
+        char_length(F.col("query")).alias("query_len"),
+        char_length(F.col("passage")).alias("passage_len"),
+    )
+
+
 def length_histogram(df: DataFrame, columns=("query", "passage")) -> DataFrame:
     """``column_name, len, n``: rows per character length of each non-null text.
 
