@@ -43,6 +43,20 @@ def as_training(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.withColumn(label_col, F.col(label_col).cast("double"))
 
 
+def cast_label(df: DataFrame, dtype: str = "double", label_col: str = "label") -> DataFrame:
+    """Cast the label, to double for MLlib training or to int for reports."""
+    return df.withColumn(label_col, F.col(label_col).cast(dtype))
+
+
+def predict(model, rows: DataFrame) -> DataFrame:
+    """Score rows: adds ``raw_1`` (raw class-1 score), ``prediction`` and, where the
+    model defines it, ``probability`` (of class 1), keeping the input columns."""
+    out = model.transform(rows).withColumn("raw_1", class1("rawPrediction"))
+    if "probability" in out.columns:
+        out = out.withColumn("probability", class1("probability"))
+    return out
+
+
 def sized_for_training(df: DataFrame, rows: int,
                        rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Coalesce (without a shuffle) to one partition per ``rows_per_partition`` rows."""

@@ -85,15 +85,34 @@ def prune_collection(passages: DataFrame, pairs: DataFrame) -> DataFrame:
 def attach_text(pairs: DataFrame, chosen_queries: DataFrame, passages: DataFrame) -> DataFrame:
     """Add query and passage text and the combined ``text`` field.
 
-    Pairs without a passage row vanish.  The collection is pruned to the needed
-    ids before it is deduplicated, so the full collection is shuffled once.
+    Pairs without a passage row vanish.  The collection is reduced to one row
+    per id (map-side first) and shuffled by ``docid`` once; the join with the
+    pairs reuses that partitioning, and the pairs are read once.
     ``(qid, docid)`` is already unique: positives are distinct, negatives are
     unique per query and disjoint from them, and each id keeps one passage.
     """
-    texts = dedup_passages(prune_collection(passages, pairs))
+    texts = dedup_passages(passages)
     return (
         pairs.join(texts, "docid")
         .join(chosen_queries.select("qid", "query"), "qid")
         .withColumn("text", pair_text(F.col("query"), F.col("passage")))
         .select(*PAIR_COLUMNS)
     )
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null values of one key column (judged passages, positive queries...)."""
+    return df.where(F.col(key).isNotNull()).select(key).distinct()
+
+
+def finalize_pairs(df: DataFrame) -> DataFrame:
+    """Drop rows without text or label and keep one row per (qid, docid).
+
+    The pair builder already yields unique, non-null rows; this guards pair
+    tables from elsewhere.  The kept row is the smallest by (query, passage,
+    label), so the result does not depend on row order.
+    """
+    kept = df.where(F.col("text").isNotNull() & F.col("label").isNotNull())
+    best = F.min(F.struct("query", "passage", "text", "label"))
+    return kept.groupBy("qid", "docid").agg(best.alias("_r")).select(
+        "qid", "docid", "_r.query", "_r.passage", "_r.text", "_r.label")

@@ -271,3 +271,25 @@ def referential_integrity(queries: DataFrame, qrels: DataFrame, passages: DataFr
         .unionByName(_dangling(queries, "qid", qrels, "qid", "queries_without_judgment"))
         .unionByName(_dangling(passages, "docid", qrels, "docid", "passages_never_judged"))
     )
+
+
+def most_judged_queries(qrels: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` queries with the most judgment rows: ``qid, rows, passages, share``.
+
+    ``share`` is the query's fraction of all judgment rows (null ids included
+    in the total).  A query holding a large share skews every join on qid.
+    The per-query counts aggregate map-side; the top-n keeps ``n`` rows per task.
+    """
+    total = qrels.agg(F.count(F.lit(1))).scalar()
+    per_query = qrels.where(F.col("qid").isNotNull()).groupBy("qid").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("docid").alias("passages"))
+    return per_query.select(
+        "qid", "rows", "passages", (F.col("rows") / total).alias("share")
+    ).orderBy(F.col("rows").desc(), "qid").limit(n)
+
+
+def passage_fanout(qrels: DataFrame) -> DataFrame:
+    """How many passages are judged for exactly q distinct queries: ``queries, passages``."""
+    per_passage = qrels.where(F.col("docid").isNotNull() & F.col("qid").isNotNull()).groupBy(
+        "docid").agg(F.countDistinct("qid").alias("queries"))
+    return per_passage.groupBy("queries").agg(F.count(F.lit(1)).alias("passages"))

@@ -42,16 +42,30 @@ class PairStages:
 
 
 def pair_stages(queries: DataFrame, qrels: DataFrame, passages: DataFrame,
-                settings: PairSettings = PairSettings()) -> PairStages:
-    """Plan every step from raw tables to the pair dataset."""
+                settings: PairSettings = PairSettings(),
+                materialize_dir: str | None = None) -> PairStages:
+    """Plan every step from raw tables to the pair dataset.
+
+    With ``materialize_dir`` the clean queries, the positives and the pool are
+    written there and read back, so each raw table is scanned at most twice
+    however often later steps use them, and lineage is cut at those tables.
+    """
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        if materialize_dir is None:
+            return df
+        path = f"{materialize_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
     if settings.max_queries is None:
         chosen = P.clean_queries(queries)
     else:
         chosen = P.first_n_queries(queries, settings.max_queries)
+    chosen = keep(chosen, "clean_queries")
     judgments = P.restrict_qrels(qrels, chosen)
-    positives = P.positive_pairs(judgments)
+    positives = keep(P.positive_pairs(judgments), "positives")
     judged = P.judged_documents(judgments)
-    pool = S.negative_pool(judged, settings.pool_fraction, settings.seed)
+    pool = keep(S.negative_pool(judged, settings.pool_fraction, settings.seed), "pool")
     if settings.negatives_by_slot:
         negatives = S.sample_negatives_by_slot(positives, pool, settings.k, settings.seed)
     else:
@@ -63,9 +77,10 @@ def pair_stages(queries: DataFrame, qrels: DataFrame, passages: DataFrame,
 
 
 def build_pairs(queries: DataFrame, qrels: DataFrame, passages: DataFrame,
-                settings: PairSettings = PairSettings()) -> DataFrame:
+                settings: PairSettings = PairSettings(),
+                materialize_dir: str | None = None) -> DataFrame:
     """The labelled pair dataset ``qid, docid, query, passage, text, label``."""
-    return pair_stages(queries, qrels, passages, settings).dataset
+    return pair_stages(queries, qrels, passages, settings, materialize_dir).dataset
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -113,14 +128,16 @@ def build_pair_dataset_job(spark: SparkSession, data_dir: str, out_dir: str | No
                            settings: PairSettings = PairSettings()) -> DataFrame:
     """Build, write and report the labelled pair dataset over all clean queries."""
     out = out_dir or work_dir(spark, "build_pair_dataset")
-    return write_pair_dataset(spark, pair_dataset_from(spark, data_dir, settings), out)
+    dataset = build_pairs(*load_raw(spark, data_dir), settings, materialize_dir=f"{out}/stages")
+    return write_pair_dataset(spark, dataset, out)
 
 
 def build_pair_dataset_capped_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_queries: int = 20_000) -> DataFrame:
     """The dataset built from only the first ``max_queries`` query ids in string order."""
     out = out_dir or work_dir(spark, "build_pair_dataset_capped")
-    dataset = pair_dataset_from(spark, data_dir, PairSettings(max_queries=max_queries))
+    dataset = build_pairs(*load_raw(spark, data_dir), PairSettings(max_queries=max_queries),
+                          materialize_dir=f"{out}/stages")
     return write_pair_dataset(spark, dataset, out, sample_rows=None)
 
 

@@ -34,12 +34,19 @@ def text_length_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_quality_reports(dataset: DataFrame, out_dir: str) -> DataFrame:
     """Write missingness, label distribution and length statistics as single-file CSVs.
 
-    Returns the combined one-row summary.
+    The dataset is cached for the four passes.  Returns the combined one-row
+    summary as written to ``<out_dir>/summary``.
     """
-    export_csv(Q.missingness(dataset), f"{out_dir}/missingness")
-    export_csv(Q.label_distribution(dataset).orderBy("label"), f"{out_dir}/label_distribution")
-    export_csv(Q.text_length_stats(dataset), f"{out_dir}/text_length_stats")
-    return Q.quality_summary(dataset)
+    spark = dataset.sparkSession
+    rows = dataset.select("query", "passage", "label").persist()
+    try:
+        export_csv(Q.missingness(rows), f"{out_dir}/missingness")
+        export_csv(Q.label_distribution(rows).orderBy("label"), f"{out_dir}/label_distribution")
+        export_csv(Q.text_length_stats(rows), f"{out_dir}/text_length_stats")
+        Q.quality_summary(rows).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,4 +119,14 @@ def validate_qrels_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _checked(spark, checked, out, ["qid", "unused", "docid", "relevance", "reason"])
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["write_quality_reports"]
+
+
+
+def most_judged_queries_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Top queries by judgment rows, with their share of all rows."""
+    return Q.most_judged_queries(read_table(spark, data_dir, "qrels"), n)
+
+
+def passage_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the number of distinct queries judging each passage."""
+    return Q.passage_fanout(read_table(spark, data_dir, "qrels"))

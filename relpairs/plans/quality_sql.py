@@ -128,3 +128,14 @@ SELECT r.qid, r.unused, r.docid, r.relevance,
             WHEN g.conflict THEN 'conflicting_relevance'
        END AS reason
 FROM qrels r LEFT JOIN g ON r.qid = g.qid AND r.docid = g.docid"""
+
+MOST_JUDGED_QUERIES_SQL = """
+SELECT qid, count(*)::BIGINT AS rows, count(DISTINCT docid)::BIGINT AS passages,
+       count(*) / (SELECT count(*) FROM qrels)::DOUBLE AS share
+FROM qrels WHERE qid IS NOT NULL GROUP BY qid ORDER BY rows DESC, qid LIMIT 20"""
+
+PASSAGE_FANOUT_SQL = """
+SELECT queries, count(*)::BIGINT AS passages FROM (
+  SELECT docid, count(DISTINCT qid)::BIGINT AS queries FROM qrels
+  WHERE docid IS NOT NULL AND qid IS NOT NULL GROUP BY docid)
+GROUP BY queries"""

@@ -30,7 +30,8 @@ MARKER_SCHEMA = "stage string, output_rows long"
 
 
 def _pairs(spark: SparkSession, data_dir: str, run_dir: str) -> int:
-    written = write_pair_dataset(spark, build_pairs(*load_raw(spark, data_dir)), f"{run_dir}/pairs")
+    dataset = build_pairs(*load_raw(spark, data_dir), materialize_dir=f"{run_dir}/pairs/stages")
+    written = write_pair_dataset(spark, dataset, f"{run_dir}/pairs")
     labels = written.groupBy("label").count().collect()
     if len(labels) < 2:
         raise OneClassError(
@@ -72,9 +73,7 @@ def _tuning(spark: SparkSession, data_dir: str, run_dir: str) -> int:
 
 
 def _quality(spark: SparkSession, data_dir: str, run_dir: str) -> int:
-    summary = write_quality_reports(_dataset(spark, run_dir), f"{run_dir}/quality")
-    summary.write.mode("overwrite").parquet(f"{run_dir}/quality/summary")
-    return spark.read.parquet(f"{run_dir}/quality/summary").count()
+    return write_quality_reports(_dataset(spark, run_dir), f"{run_dir}/quality").count()
 
 
 STAGE_RUNNERS: dict[str, Callable[[SparkSession, str, str], int]] = {
