@@ -125,12 +125,14 @@ def sample_negatives_by_slot(positives: DataFrame, pool: DataFrame, k: int = 1,
     """
     pos_keys = positives.select("qid", "docid")
     numbered = dense_index(pool.select("docid"), "docid", "_slot")
-    size = numbered.agg(F.count(F.lit(1))).scalar()
+    size = numbered.count()
+    if size == 0:
+        return positives.select("qid", "docid", F.lit(0).alias("label")).where(F.lit(False))
     queries = positives.where(F.col("qid").isNotNull()).select("qid").distinct()
     draws = queries.withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     draws = draws.withColumn(
         "_slot",
-        F.floor(size * keyed_uniform("slot", F.col("qid"), F.col("_d"), seed=seed)).cast("long"),
+        F.floor(F.lit(size) * keyed_uniform("slot", F.col("qid"), F.col("_d"), seed=seed)).cast("long"),
     )
     return (
         draws.join(numbered, "_slot")
