@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from relpairs.operators.features import NUM_FEATURES, explode_sparse
 
-# Training rows per partition.  Every partition sends one dense gradient of
-# the full feature width per optimiser step, so small inputs train fastest on
-# few partitions; large inputs still get one partition per ~200k rows.
-ROWS_PER_PARTITION = 200_000
+# Fewest training rows worth a partition.  Every partition sends one dense
+# gradient per optimiser step, so tiny partitions cost more in aggregation than
+# they save in compute; above this size, inputs spread over every core.
+MIN_ROWS_PER_PARTITION = 12_000
 
 
 class OneClassError(ValueError):
@@ -58,9 +58,11 @@ def predict(model, rows: DataFrame) -> DataFrame:
 
 
 def sized_for_training(df: DataFrame, rows: int,
-                       rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce (without a shuffle) to one partition per ``rows_per_partition`` rows."""
-    wanted = max(1, math.ceil(rows / rows_per_partition))
+                       min_rows_per_partition: int = MIN_ROWS_PER_PARTITION) -> DataFrame:
+    """Coalesce (without a shuffle) to one partition per core, but to fewer when
+    that would leave under ``min_rows_per_partition`` rows in a partition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cores, math.ceil(rows / min_rows_per_partition)))
     if df.rdd.getNumPartitions() > wanted:
         return df.coalesce(wanted)
     return df

@@ -12,7 +12,7 @@ from relpairs.operators import pairs as P
 from relpairs.operators import sampling as S
 from relpairs.sources.sinks import count_by_label, export_csv, write_dataset, write_head_sample
 from relpairs.sources.tables import read_dataset, read_table
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def write_pair_dataset(spark: SparkSession, dataset: DataFrame, out_dir: str,
 def build_pair_dataset_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            settings: PairSettings = PairSettings()) -> DataFrame:
     """Build, write and report the labelled pair dataset over all clean queries."""
-    out = out_dir or work_dir(spark, "build_pair_dataset")
+    out = out_dir or fresh_dir(spark, "build_pair_dataset")
     dataset = build_pairs(*load_raw(spark, data_dir), settings, materialize_dir=f"{out}/stages")
     return write_pair_dataset(spark, dataset, out)
 
@@ -135,7 +135,7 @@ def build_pair_dataset_job(spark: SparkSession, data_dir: str, out_dir: str | No
 def build_pair_dataset_capped_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_queries: int = 20_000) -> DataFrame:
     """The dataset built from only the first ``max_queries`` query ids in string order."""
-    out = out_dir or work_dir(spark, "build_pair_dataset_capped")
+    out = out_dir or fresh_dir(spark, "build_pair_dataset_capped")
     dataset = build_pairs(*load_raw(spark, data_dir), PairSettings(max_queries=max_queries),
                           materialize_dir=f"{out}/stages")
     return write_pair_dataset(spark, dataset, out, sample_rows=None)
@@ -193,7 +193,7 @@ def attach_pair_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_dataset_head_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           n: int = 50_000) -> DataFrame:
     """Write the first ``n`` pairs by (qid, docid) as one unpartitioned dataset."""
-    out = out_dir or work_dir(spark, "pair_dataset_head")
+    out = out_dir or fresh_dir(spark, "pair_dataset_head")
     write_head_sample(pair_dataset_from(spark, data_dir), out, n)
     return spark.read.parquet(out)
 

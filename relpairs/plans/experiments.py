@@ -26,7 +26,7 @@ from relpairs.plans.dataset import pair_dataset_from
 from relpairs.plans.features import FeatureSet, features_from
 from relpairs.plans.training import scored
 from relpairs.sources.sinks import export_csv, read_csv_report, save_model
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 LR_REG_PARAMS = (0.01, 0.1)
 LR_ELASTIC_NETS = (0.0, 0.5)
@@ -215,17 +215,17 @@ def _features(spark: SparkSession, data_dir: str, out: str) -> FeatureSet:
 
 def tune_logistic_regression_job(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "tune_logistic_regression")
+    out = out_dir or fresh_dir(spark, "tune_logistic_regression")
     return tune_logistic_regression(_features(spark, data_dir, out), out).grid
 
 
 def tune_linear_svc_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "tune_linear_svc")
+    out = out_dir or fresh_dir(spark, "tune_linear_svc")
     return tune_linear_svc(_features(spark, data_dir, out), out).grid
 
 
 def tuning_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "tuning_report")
+    out = out_dir or fresh_dir(spark, "tuning_report")
     features = _features(spark, data_dir, out)
     summary = tuning_summary(tune_logistic_regression(features, out), tune_linear_svc(features, out))
     export_csv(summary, f"{out}/tuning_report")
@@ -237,7 +237,7 @@ def tuning_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def train_text_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               ratio: float = 0.8) -> DataFrame:
     """Fit the text-to-prediction pipeline on training text; score every test pair."""
-    out = out_dir or work_dir(spark, "train_text_classifier")
+    out = out_dir or fresh_dir(spark, "train_text_classifier")
     rows = M.as_training(train_test_split(X.clean_text(pair_dataset_from(spark, data_dir)), ratio))
     rows = rows.persist()
     try:
@@ -255,7 +255,7 @@ def train_text_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 def scaling_curve_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the scaling grid over the pair dataset and write it as one CSV file."""
-    out = out_dir or work_dir(spark, "scaling_curve")
+    out = out_dir or fresh_dir(spark, "scaling_curve")
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid", "text", "label")
     dataset = dataset.persist()
     try:

@@ -13,7 +13,7 @@ from relpairs.operators import features as X
 from relpairs.operators.sampling import train_test_split
 from relpairs.plans.dataset import pair_dataset_from
 from relpairs.sources.sinks import read_features, save_model, write_features
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 KEYS = ["qid", "docid"]
 FEATURE_COLUMNS = ["qid", "docid", "label", "tf", "features"]
@@ -111,14 +111,14 @@ def tfidf_train_scope_job(spark: SparkSession, data_dir: str, ratio: float = 0.8
 
 def featurize_pairs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the train and test feature tables and the fitted model; return exploded rows."""
-    out = out_dir or work_dir(spark, "featurize_pairs")
+    out = out_dir or fresh_dir(spark, "featurize_pairs")
     return explode_features(features_from(spark, data_dir, out))
 
 
 def write_and_read_features_job(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Round-trip both splits through one features folder and explode what was read."""
-    out = out_dir or work_dir(spark, "write_and_read_features")
+    out = out_dir or fresh_dir(spark, "write_and_read_features")
     features_from(spark, data_dir, out)
     train, test = read_features(spark, out)
     model = PipelineModel.load(f"{out}/tfidf_model")

@@ -11,7 +11,7 @@ from relpairs.operators.sampling import train_test_split
 from relpairs.plans.dataset import load_raw, pair_dataset_from, stages_from
 from relpairs.sources.sinks import export_csv, read_csv_report
 from relpairs.sources.tables import read_table
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 
 def row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def write_quality_reports(dataset: DataFrame, out_dir: str) -> DataFrame:
 
 def data_quality_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the three quality reports of the pair dataset; return them as one row."""
-    out = out_dir or work_dir(spark, "data_quality_report")
+    out = out_dir or fresh_dir(spark, "data_quality_report")
     return write_quality_reports(pair_dataset_from(spark, data_dir), out)
 
 
 def export_report_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the label distribution as one CSV file with header and read it back."""
-    out = out_dir or work_dir(spark, "export_report_csv")
+    out = out_dir or fresh_dir(spark, "export_report_csv")
     export_csv(Q.label_distribution(pair_dataset_from(spark, data_dir)), out)
     return read_csv_report(spark, out, "label int, count long")
 
@@ -101,19 +101,19 @@ def _checked(spark: SparkSession, checked: DataFrame, out: str, columns: list[st
 
 def validate_queries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every query row; write clean and quarantined rows; return all with reasons."""
-    out = out_dir or work_dir(spark, "validate_queries")
+    out = out_dir or fresh_dir(spark, "validate_queries")
     checked = V.validate_queries(read_table(spark, data_dir, "queries"))
     return _checked(spark, checked, out, ["qid", "query", "reason"])
 
 
 def validate_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "validate_passages")
+    out = out_dir or fresh_dir(spark, "validate_passages")
     checked = V.validate_passages(read_table(spark, data_dir, "passages"))
     return _checked(spark, checked, out, ["docid", "passage", "reason"])
 
 
 def validate_qrels_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "validate_qrels")
+    out = out_dir or fresh_dir(spark, "validate_qrels")
     queries, qrels, passages = load_raw(spark, data_dir)
     checked = V.validate_qrels(qrels, queries, passages)
     return _checked(spark, checked, out, ["qid", "unused", "docid", "relevance", "reason"])

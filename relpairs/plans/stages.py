@@ -9,7 +9,6 @@ from scratch, replacing whatever partial output it left.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,7 +22,7 @@ from relpairs.plans.quality import write_quality_reports
 from relpairs.plans.training import compare_models
 from relpairs.sources.sinks import export_csv, read_features
 from relpairs.sources.tables import read_dataset
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 STAGES = ("pairs", "features", "models", "tuning", "quality")
 MARKER_SCHEMA = "stage string, output_rows long"
@@ -124,7 +123,7 @@ def run_stages(spark: SparkSession, data_dir: str, run_dir: str,
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh run folder under the shared work folder."""
-    return work_dir(spark, name, uuid.uuid4().hex)
+    return fresh_dir(spark, name)
 
 
 # ---------------------------------------------------------------- jobs

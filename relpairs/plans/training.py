@@ -16,7 +16,7 @@ from relpairs.operators.features import explode_sparse
 from relpairs.operators.sampling import sample_n
 from relpairs.plans.features import FeatureSet, features_from
 from relpairs.sources.sinks import export_csv, read_csv_report, save_model
-from relpairs.sources.workspace import work_dir
+from relpairs.sources.workspace import fresh_dir
 
 MODEL_NAMES = ("logistic_regression", "linear_svc", "naive_bayes")
 # Linear models are saved as slicer + classifier pipelines (see fit_compact).
@@ -154,13 +154,13 @@ def _features(spark: SparkSession, data_dir: str, out: str) -> FeatureSet:
 def train_and_compare_models_job(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """One metrics row per classifier, written as a CSV report; models are saved."""
-    out = out_dir or work_dir(spark, "train_and_compare_models")
+    out = out_dir or fresh_dir(spark, "train_and_compare_models")
     return compare_models(_features(spark, data_dir, out), out)
 
 
 def model_confusion_matrices_job(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "model_confusion_matrices")
+    out = out_dir or fresh_dir(spark, "model_confusion_matrices")
     compare_models(_features(spark, data_dir, out), out)
     return spark.read.parquet(f"{out}/confusion")
 
@@ -178,26 +178,26 @@ def _single_model(spark: SparkSession, data_dir: str, out: str, name: str) -> Da
 
 def train_logistic_regression_job(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "train_logistic_regression")
+    out = out_dir or fresh_dir(spark, "train_logistic_regression")
     pred = _single_model(spark, data_dir, out, "logistic_regression")
     return pred.select("qid", "docid", "label", "probability", "prediction")
 
 
 def train_linear_svc_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "train_linear_svc")
+    out = out_dir or fresh_dir(spark, "train_linear_svc")
     pred = _single_model(spark, data_dir, out, "linear_svc")
     return pred.select("qid", "docid", "label", F.col("raw_1").alias("margin"), "prediction")
 
 
 def naive_bayes_scores_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "naive_bayes_scores")
+    out = out_dir or fresh_dir(spark, "naive_bayes_scores")
     pred = _single_model(spark, data_dir, out, "naive_bayes")
     return pred.select("qid", "docid", "label", "raw_0", "raw_1", "prediction")
 
 
 def train_naive_bayes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class priors and per-bucket log probabilities of multinomial naive Bayes."""
-    out = out_dir or work_dir(spark, "train_naive_bayes")
+    out = out_dir or fresh_dir(spark, "train_naive_bayes")
     features = _features(spark, data_dir, out)
     weights = explode_sparse(features.train, "features", "weight", ["label"])
     return M.naive_bayes_parameters(features.train.select("label"), weights)
@@ -205,7 +205,7 @@ def train_naive_bayes_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def roc_auc_margin_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Naive Bayes ROC area ranked by raw class-1 score and by the class margin."""
-    out = out_dir or work_dir(spark, "roc_auc_margin")
+    out = out_dir or fresh_dir(spark, "roc_auc_margin")
     pred = naive_bayes_scores_job(spark, data_dir, out)
     by_margin = pred.withColumn("margin", F.col("raw_1") - F.col("raw_0"))
     raw = MET.roc_auc(pred, score_col="raw_1", out_col="auc_raw")
@@ -218,7 +218,7 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str, out_dir: str |
 
     Raises when a reloaded model's raw score or class differs from the original's.
     """
-    out = out_dir or work_dir(spark, "save_and_reload_model")
+    out = out_dir or fresh_dir(spark, "save_and_reload_model")
     features = _features(spark, data_dir, out)
     trained, inputs = train_models(features)
     test = M.as_training(features.test.select("qid", "docid", "label", "features"))
@@ -248,7 +248,7 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str, out_dir: str |
 def score_pairs_with_saved_model_job(spark: SparkSession, data_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     """Score every kept pair with the saved text-to-feature model and logistic regression."""
-    out = out_dir or work_dir(spark, "score_pairs_with_saved_model")
+    out = out_dir or fresh_dir(spark, "score_pairs_with_saved_model")
     _single_model(spark, data_dir, out, "logistic_regression")
     featurizer = PipelineModel.load(f"{out}/features/tfidf_model")
     classifier = PipelineModel.load(f"{out}/models/logistic_regression")
@@ -269,7 +269,7 @@ def sampled_logistic_baseline_job(spark: SparkSession, data_dir: str, out_dir: s
     Penalty 1 / train_rows, 200 iterations; reports sizes, fit time, class-1
     metrics, exact ROC area by class-1 probability and the confusion counts.
     """
-    out = out_dir or work_dir(spark, "sampled_logistic_baseline")
+    out = out_dir or fresh_dir(spark, "sampled_logistic_baseline")
     features = _features(spark, data_dir, out)
     cols = ["qid", "docid", "label", "features"]
     train = M.as_training(sample_n(features.train.select(*cols), train_n))

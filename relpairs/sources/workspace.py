@@ -8,6 +8,8 @@ the session's warehouse folder, where managed tables live, is used instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """``<checkpoint root>/relpairs/<parts...>``."""
     return "/".join([checkpoint_root(spark), "relpairs", *parts])
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder ``<checkpoint root>/relpairs/<name>/<unique id>`` for one job run,
+    so concurrent or repeated runs never write into each other's outputs."""
+    return work_dir(spark, name, uuid.uuid4().hex)

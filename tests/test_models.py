@@ -58,5 +58,5 @@ def test_active_buckets(spark):
 def test_sized_for_training_never_adds_partitions(spark):
     df = spark.range(10).repartition(4)
     assert M.sized_for_training(df, 10).rdd.getNumPartitions() == 1
-    assert M.sized_for_training(df, 10, rows_per_partition=3).rdd.getNumPartitions() == 4
+    assert M.sized_for_training(df, 10, min_rows_per_partition=3).rdd.getNumPartitions() == 4
     assert F is not None
