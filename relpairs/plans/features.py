@@ -43,13 +43,11 @@ def featurize(dataset: DataFrame, out_dir: str, ratio: float = 0.8, seed: int =
     try:
         fit_rows = rows.where(F.col("split") == "train") if idf_scope == "train" else rows
         model, transformed = X.fit_features(rows, fit_rows)
-        out = transformed.select(*FEATURE_COLUMNS, "split")
-        write_features(out.where(F.col("split") == "train").drop("split"),
-                       out.where(F.col("split") == "test").drop("split"), out_dir)
+        write_features(transformed.select(*FEATURE_COLUMNS, "split"), f"{out_dir}/tables")
         save_model(model, f"{out_dir}/tfidf_model")
     finally:
         rows.unpersist()
-    train, test = read_features(spark, out_dir)
+    train, test = read_features(spark, f"{out_dir}/tables")
     return FeatureSet(train, test, model, out_dir)
 
 
@@ -120,6 +118,6 @@ def write_and_read_features_job(spark: SparkSession, data_dir: str,
     """Round-trip both splits through one features folder and explode what was read."""
     out = out_dir or fresh_dir(spark, "write_and_read_features")
     features_from(spark, data_dir, out)
-    train, test = read_features(spark, out)
+    train, test = read_features(spark, f"{out}/tables")
     model = PipelineModel.load(f"{out}/tfidf_model")
     return explode_features(FeatureSet(train, test, model, out))

@@ -51,7 +51,7 @@ def _features(spark: SparkSession, data_dir: str, run_dir: str) -> int:
 def _feature_set(spark: SparkSession, run_dir: str) -> FeatureSet:
     from pyspark.ml import PipelineModel
 
-    train, test = read_features(spark, f"{run_dir}/features")
+    train, test = read_features(spark, f"{run_dir}/features/tables")
     return FeatureSet(train, test, PipelineModel.load(f"{run_dir}/features/tfidf_model"),
                       f"{run_dir}/features")
 

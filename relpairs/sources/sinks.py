@@ -24,17 +24,19 @@ def write_head_sample(df: DataFrame, path: str, n: int = 50_000, keys=PAIR_KEYS)
     return head
 
 
-def write_features(train: DataFrame, test: DataFrame, features_dir: str) -> None:
-    """Write the train and test feature tables under one folder."""
-    train.write.mode("overwrite").parquet(f"{features_dir}/train")
-    test.write.mode("overwrite").parquet(f"{features_dir}/test")
+def write_features(rows: DataFrame, features_dir: str, split_col: str = "split") -> None:
+    """Write feature rows as the train and test tables of one folder, in one pass.
+
+    The tables are ``<features_dir>/split=train`` and ``<features_dir>/split=test``.
+    """
+    rows.write.mode("overwrite").partitionBy(split_col).parquet(features_dir)
 
 
 def read_features(spark: SparkSession, features_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read back the train and test feature tables."""
     return (
-        spark.read.parquet(f"{features_dir}/train"),
-        spark.read.parquet(f"{features_dir}/test"),
+        spark.read.parquet(f"{features_dir}/split=train"),
+        spark.read.parquet(f"{features_dir}/split=test"),
     )
 
 
