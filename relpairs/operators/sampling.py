@@ -57,14 +57,22 @@ def _ranked_pool_draws(queries: DataFrame, pool: DataFrame, take, seed: int,
         arr = pool_ids.agg(F.sort_array(F.collect_list("docid"))).scalar()
         per_query = queries.withColumn("_pool", arr)
     else:
+        # Every query meets every chunk.  Joining on the chunk number alone
+        # would leave only `chunks` busy tasks, so query rows carry a hash salt
+        # and each chunk row is repeated once per salt value.
+        salts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         chunked = (
             pool_ids.withColumn("_chunk", F.pmod(F.xxhash64("docid"), F.lit(chunks)))
             .groupBy("_chunk")
             .agg(F.collect_list("docid").alias("_pool"))
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        )
+        per_query = (
+            queries.withColumn("_salt", F.pmod(F.xxhash64("qid"), F.lit(salts)).cast("int"))
+            .withColumn("_chunk", F.explode(
+                F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>")))
+            .join(chunked, ["_chunk", "_salt"])
         )
-        per_query = queries.withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>"))
-        ).join(chunked, "_chunk")
     take_col = F.lit(take) if isinstance(take, int) else take
     scored = F.transform(
         "_pool",
