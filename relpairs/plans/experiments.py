@@ -50,33 +50,38 @@ def tuning_rows(train: DataFrame, fraction: float = 0.5, folds: int = 3,
 @dataclass
 class SearchResult:
     model: CrossValidatorModel
+    scorer: PipelineModel  # the best refit model, scoring full-width vectors
     grid: DataFrame  # one row per grid point
     seconds: float
 
 
 def cross_validate(classifier, grid_params: list[tuple], rows: DataFrame, folds: int = 3,
-                   parallelism: int = 4, seed: int = DEFAULT_SEED) -> tuple[CrossValidatorModel, float]:
+                   parallelism: int = 4, seed: int = DEFAULT_SEED
+                   ) -> tuple[CrossValidatorModel, PipelineModel, float]:
     """Grid search by mean exact AUC over the keyed folds, refitting the winner on all rows.
 
-    The classifier trains on the feature columns active in the tuning rows
-    (a slicer stage in front of it), so the saved best model still scores
-    full-width vectors.  Returns the fitted model and the search time.
+    The tuning rows are sliced once to the feature columns active in them and
+    cached, so every fit trains on short vectors.  Returns the fitted
+    cross-validator, the best model wrapped with its slicer (it scores
+    full-width vectors) and the search time.
     """
     n = rows.count()
     data = M.sized_for_training(rows, n).persist()
+    compact = None
     try:
         data.count()
         start = time.perf_counter()
         slicer = M.active_slicer(data)
-        stages = [classifier] if slicer is None else [slicer, classifier.copy()]
-        estimator_clf = stages[-1]
+        estimator = classifier.copy()
         if slicer is not None:
-            estimator_clf.setFeaturesCol("compact_features")
+            compact = slicer.transform(data).drop("features").persist()
+            estimator.setFeaturesCol("compact_features")
+        fit_rows = compact if compact is not None else data
         builder = ParamGridBuilder()
         for param, values in grid_params:
-            builder = builder.addGrid(getattr(estimator_clf, param), list(values))
+            builder = builder.addGrid(getattr(estimator, param), list(values))
         validator = CrossValidator(
-            estimator=Pipeline(stages=stages),
+            estimator=estimator,
             estimatorParamMaps=builder.build(),
             evaluator=exact_auc_evaluator(),
             numFolds=folds,
@@ -84,11 +89,14 @@ def cross_validate(classifier, grid_params: list[tuple], rows: DataFrame, folds:
             parallelism=parallelism,
             seed=seed,
         )
-        model = validator.fit(data)
+        model = validator.fit(fit_rows)
         seconds = time.perf_counter() - start
     finally:
         data.unpersist()
-    return model, seconds
+        if compact is not None:
+            compact.unpersist()
+    stages = [model.bestModel] if slicer is None else [slicer, model.bestModel]
+    return model, PipelineModel(stages=stages), seconds
 
 
 def _grid_table(spark: SparkSession, model: CrossValidatorModel, params: list[str]) -> DataFrame:
@@ -103,28 +111,29 @@ def _grid_table(spark: SparkSession, model: CrossValidatorModel, params: list[st
     return spark.createDataFrame(rows, schema)
 
 
-def tune_logistic_regression(features: FeatureSet, out_dir: str, parallelism: int = 4) -> SearchResult:
+def _search(features: FeatureSet, out_dir: str, name: str, classifier, grid_params,
+            columns: dict[str, str], parallelism: int) -> SearchResult:
     spark = features.train.sparkSession
-    rows = tuning_rows(features.train)
-    clf = M.logistic_regression(max_iter=TUNING_ITERATIONS)
-    model, seconds = cross_validate(
-        clf, [("regParam", LR_REG_PARAMS), ("elasticNetParam", LR_ELASTIC_NETS)], rows,
-        parallelism=parallelism)
-    save_model(model, f"{out_dir}/logistic_regression_cv")
-    grid = _grid_table(spark, model, ["regParam", "elasticNetParam"]).withColumnsRenamed(
-        {"regParam": "reg_param", "elasticNetParam": "elastic_net"})
-    return SearchResult(model, grid, seconds)
+    model, scorer, seconds = cross_validate(classifier, grid_params, tuning_rows(features.train),
+                                            parallelism=parallelism)
+    save_model(model, f"{out_dir}/{name}_cv")
+    save_model(scorer, f"{out_dir}/{name}_best")
+    grid = _grid_table(spark, model, list(columns)).withColumnsRenamed(columns)
+    return SearchResult(model, scorer, grid, seconds)
+
+
+def tune_logistic_regression(features: FeatureSet, out_dir: str, parallelism: int = 4) -> SearchResult:
+    """LR grid (reg_param x elastic_net) by 3-fold mean exact AUC; saves the search and best model."""
+    return _search(features, out_dir, "logistic_regression",
+                   M.logistic_regression(max_iter=TUNING_ITERATIONS),
+                   [("regParam", LR_REG_PARAMS), ("elasticNetParam", LR_ELASTIC_NETS)],
+                   {"regParam": "reg_param", "elasticNetParam": "elastic_net"}, parallelism)
 
 
 def tune_linear_svc(features: FeatureSet, out_dir: str, parallelism: int = 4) -> SearchResult:
-    spark = features.train.sparkSession
-    rows = tuning_rows(features.train)
-    clf = M.linear_svc(max_iter=TUNING_ITERATIONS)
-    model, seconds = cross_validate(clf, [("regParam", SVC_REG_PARAMS)], rows,
-                                    parallelism=parallelism)
-    save_model(model, f"{out_dir}/linear_svc_cv")
-    grid = _grid_table(spark, model, ["regParam"]).withColumnRenamed("regParam", "reg_param")
-    return SearchResult(model, grid, seconds)
+    """Linear SVC grid (reg_param) by 3-fold mean exact AUC; saves the search and best model."""
+    return _search(features, out_dir, "linear_svc", M.linear_svc(max_iter=TUNING_ITERATIONS),
+                   [("regParam", SVC_REG_PARAMS)], {"regParam": "reg_param"}, parallelism)
 
 
 def tuning_summary(lr: SearchResult, svc: SearchResult) -> DataFrame:
