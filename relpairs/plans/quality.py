@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from relpairs.operators import quality as Q
 from relpairs.operators import validation as V
 from relpairs.operators.sampling import train_test_split
