@@ -191,3 +191,21 @@ def subset_by_queries(dataset: DataFrame, n: int) -> DataFrame:
     """All rows of the ``n`` smallest distinct qids (string order); nested in ``n``."""
     chosen = dataset.select("qid").distinct().orderBy("qid").limit(n)
     return dataset.join(chosen, "qid", "left_semi")
+
+
+def random_top_k(candidates: DataFrame, k: int = 1, seed: int = DEFAULT_SEED, salt: str = "neg",
+                 group: str = "qid", item: str = "docid") -> DataFrame:
+    """Keep ``k`` candidates per group, chosen by the keyed draw ``u(salt, group, item)``.
+
+    For candidate tables a caller already has.  The filter sits right on the
+    ranking window, so Spark plans a map-side group limit: each task ships at
+    most ``k`` rows per group, however large a group is.
+    """
+    u = keyed_uniform(salt, group, item, seed=seed)
+    order = Window.partitionBy(group).orderBy("_u", item)
+    return (
+        candidates.withColumn("_u", u)
+        .withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") <= k)
+        .drop("_u", "_rn")
+    )

@@ -146,3 +146,16 @@ def test_samples_are_nested(spark, small_dir):
     sub = {tuple(r) for r in S.subset_by_queries(data, 20).collect()}
     sup = {tuple(r) for r in S.subset_by_queries(data, 40).collect()}
     assert sub <= sup
+
+
+def test_random_top_k_matches_keyed_ranking_and_limits_map_side(spark):
+    rows = [("hot", f"d{i}") for i in range(300)] + [("cold", "d1"), ("cold", "d2")]
+    df = spark.createDataFrame(rows, "qid string, docid string").repartition(4)
+    picked = S.random_top_k(df, k=2)
+    got = {(r.qid, r.docid) for r in picked.collect()}
+    expected = set()
+    for q in ("hot", "cold"):
+        ids = sorted((d for qq, d in rows if qq == q), key=lambda d: (keyed_u("neg", q, d), d))[:2]
+        expected |= {(q, d) for d in ids}
+    assert got == expected
+    assert "WindowGroupLimit" in picked._jdf.queryExecution().toString()
