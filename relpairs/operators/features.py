@@ -34,25 +34,30 @@ def clean_text(dataset: DataFrame) -> DataFrame:
 
 
 def tokenizer(input_col: str = "text", output_col: str = "tokens") -> RegexTokenizer:
+    """Lower-case, then split at every character that is not an ASCII letter, digit or underscore."""
     return RegexTokenizer(inputCol=input_col, outputCol=output_col, pattern=TOKEN_PATTERN,
                           gaps=True, toLowercase=True, minTokenLength=1)
 
 
 def stopword_remover(input_col: str = "tokens", output_col: str = "filtered") -> StopWordsRemover:
+    """Drop Spark's English stop words, ignoring case; order and repeats stay."""
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False)
 
 
 def hasher(input_col: str = "filtered", output_col: str = "tf",
            num_features: int = NUM_FEATURES) -> HashingTF:
+    """Count tokens per MurmurHash3 bucket of a fixed width; colliding tokens add up."""
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features)
 
 
 def idf(input_col: str = "tf", output_col: str = "features",
         min_doc_freq: int = MIN_DOC_FREQ) -> IDF:
+    """Inverse document frequency weights; buckets in fewer than ``min_doc_freq`` rows weigh 0."""
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=min_doc_freq)
 
 
 def text_stages(num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> list:
+    """The four text stages in order: tokens, stop words, hashing, IDF."""
     return [tokenizer(), stopword_remover(), hasher(num_features=num_features),
             idf(min_doc_freq=min_doc_freq)]
 
@@ -63,14 +68,17 @@ def tfidf_pipeline(num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC
 
 
 def tokenize(df: DataFrame) -> DataFrame:
+    """Add ``tokens`` to rows holding ``text``."""
     return tokenizer().transform(df)
 
 
 def remove_stopwords(df: DataFrame) -> DataFrame:
+    """Add ``tokens`` and ``filtered`` to rows holding ``text``."""
     return stopword_remover().transform(tokenize(df))
 
 
 def hash_terms(df: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``tokens``, ``filtered`` and the sparse term-count vector ``tf``."""
     return hasher(num_features=num_features).transform(remove_stopwords(df))
 
 

@@ -83,6 +83,7 @@ def weighted_metrics_from_counts(counts: DataFrame) -> DataFrame:
 
 def weighted_metrics(pred: DataFrame, label_col: str = "label",
                      prediction_col: str = "prediction") -> DataFrame:
+    """Accuracy and class-weighted F1, precision and recall of scored rows (one row)."""
     return weighted_metrics_from_counts(binary_counts(pred, label_col, prediction_col))
 
 
@@ -98,6 +99,7 @@ def positive_class_from_counts(counts: DataFrame) -> DataFrame:
 
 def positive_class_metrics(pred: DataFrame, label_col: str = "label",
                            prediction_col: str = "prediction") -> DataFrame:
+    """Counts and precision, recall and F1 of class 1 of scored rows (one row)."""
     return positive_class_from_counts(binary_counts(pred, label_col, prediction_col))
 
 

@@ -102,17 +102,20 @@ def fit_compact(estimator, train: DataFrame, features_col: str = "features") ->
 def logistic_regression(max_iter: int = 30, reg: float = 0.1, elastic_net: float = 0.0,
                         standardization: bool = True, tol: float = 1e-6,
                         threshold: float = 0.5) -> LogisticRegression:
+    """L2 logistic regression with intercept and standardised features."""
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                               regParam=reg, elasticNetParam=elastic_net, fitIntercept=True,
                               standardization=standardization, tol=tol, threshold=threshold)
 
 
 def linear_svc(max_iter: int = 30, reg: float = 0.1) -> LinearSVC:
+    """L2 hinge-loss linear classifier with intercept and standardised features."""
     return LinearSVC(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg,
                      fitIntercept=True, standardization=True, threshold=0.0)
 
 
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
+    """Multinomial naive Bayes with additive smoothing."""
     return NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
                       smoothing=smoothing)
 

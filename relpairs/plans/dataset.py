@@ -94,11 +94,13 @@ def load_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 def stages_from(spark: SparkSession, data_dir: str,
                 settings: PairSettings = PairSettings()) -> PairStages:
+    """Every intermediate table of the pair dataset, planned over a data folder."""
     return pair_stages(*load_raw(spark, data_dir), settings)
 
 
 def pair_dataset_from(spark: SparkSession, data_dir: str,
                       settings: PairSettings = PairSettings()) -> DataFrame:
+    """The pair dataset planned over a data folder (nothing is written)."""
     return stages_from(spark, data_dir, settings).dataset
 
 
@@ -142,51 +144,63 @@ def build_pair_dataset_capped_job(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def clean_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries with an id, one row per id with its smallest non-null text."""
     return P.clean_queries(read_table(spark, data_dir, "queries"))
 
 
 def first_n_queries_job(spark: SparkSession, data_dir: str, n: int = 20_000) -> DataFrame:
+    """The cleaned queries with the ``n`` smallest ids in string order."""
     return P.first_n_queries(read_table(spark, data_dir, "queries"), n)
 
 
 def restrict_qrels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgment rows of the cleaned queries, repeats kept."""
     return stages_from(spark, data_dir).judgments
 
 
 def positive_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct relevant (qid, docid) pairs of the cleaned queries, labelled 1."""
     return stages_from(spark, data_dir).positives
 
 
 def judged_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct passages judged for the cleaned queries, whatever the grade."""
     return stages_from(spark, data_dir).judged
 
 
 def negative_pool_job(spark: SparkSession, data_dir: str, fraction: float = 0.001) -> DataFrame:
+    """The keyed Bernoulli sample of judged passages shared by all queries as negatives."""
     return stages_from(spark, data_dir, PairSettings(pool_fraction=fraction)).pool
 
 
 def sample_negatives_job(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """Up to ``k`` negatives per query with a positive: draw from the pool, then drop own positives."""
     return stages_from(spark, data_dir, PairSettings(k=k)).negatives
 
 
 def sample_negatives_exact_k_job(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """``min(k, candidates)`` negatives per query: own positives leave the pool before the draw."""
     return stages_from(spark, data_dir, PairSettings(k=k, exact_k=True)).negatives
 
 
 def sample_negatives_by_slot_job(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """Negatives drawn by hashing each (query, draw) to a slot of the numbered pool."""
     return stages_from(spark, data_dir, PairSettings(k=k, negatives_by_slot=True)).negatives
 
 
 def labelled_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and sampled negative pairs: ``qid, docid, label``."""
     return stages_from(spark, data_dir).pairs
 
 
 def prune_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passage rows that some labelled pair needs, both columns unchanged."""
     stages = stages_from(spark, data_dir)
     return P.prune_collection(read_table(spark, data_dir, "passages"), stages.pairs)
 
 
 def attach_pair_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled pairs with query text, passage text and the combined text."""
     return stages_from(spark, data_dir).dataset
 
 
@@ -199,15 +213,18 @@ def pair_dataset_head_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def subset_by_queries_job(spark: SparkSession, data_dir: str, n: int = 5_000) -> DataFrame:
+    """Pairs of the ``n`` smallest qids of the dataset; subsets nest as ``n`` grows."""
     return S.subset_by_queries(pair_dataset_from(spark, data_dir), n)
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
+    """Each pair with its keyed row-level split side, 'train' or 'test'."""
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid", "label")
     return S.train_test_split(dataset, ratio)
 
 
 def grouped_split_by_query_job(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
+    """Each pair with a split side keyed on its query, so no query straddles both sides."""
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid", "label")
     return S.train_test_split(dataset, ratio, keys=("qid",))
 
@@ -219,13 +236,16 @@ def tuning_rows(split: DataFrame, fraction: float = 0.5) -> DataFrame:
 
 
 def bernoulli_sample_job(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
+    """The keyed Bernoulli sample of training pairs used for tuning."""
     return tuning_rows(train_test_split_job(spark, data_dir), fraction).select("qid", "docid", "label")
 
 
 def sample_n_job(spark: SparkSession, data_dir: str, n: int = 20_000) -> DataFrame:
+    """The ``n`` pairs with the smallest keyed draw (a reproducible fixed-size sample)."""
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid", "label")
     return S.sample_n(dataset, n)
 
 
 def cross_validation_folds_job(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Tuning pairs with their keyed cross-validation fold."""
     return S.cross_validation_folds(bernoulli_sample_job(spark, data_dir), folds)

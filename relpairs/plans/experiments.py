@@ -224,16 +224,19 @@ def _features(spark: SparkSession, data_dir: str, out: str) -> FeatureSet:
 
 def tune_logistic_regression_job(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
+    """Featurise, then grid-search logistic regression by 3-fold exact AUC; one row per grid point."""
     out = out_dir or fresh_dir(spark, "tune_logistic_regression")
     return tune_logistic_regression(_features(spark, data_dir, out), out).grid
 
 
 def tune_linear_svc_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Featurise, then grid-search the linear SVM by 3-fold exact AUC; one row per grid point."""
     out = out_dir or fresh_dir(spark, "tune_linear_svc")
     return tune_linear_svc(_features(spark, data_dir, out), out).grid
 
 
 def tuning_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run both searches and report winning parameters, best mean AUC, grid size and time."""
     out = out_dir or fresh_dir(spark, "tuning_report")
     features = _features(spark, data_dir, out)
     summary = tuning_summary(tune_logistic_regression(features, out), tune_linear_svc(features, out))

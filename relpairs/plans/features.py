@@ -62,6 +62,7 @@ def explode_features(features: FeatureSet) -> DataFrame:
 
 
 def features_from(spark: SparkSession, data_dir: str, out_dir: str, idf_scope: str = "all") -> FeatureSet:
+    """Featurise the pair dataset of a data folder into ``out_dir``."""
     return featurize(pair_dataset_from(spark, data_dir), out_dir, idf_scope=idf_scope)
 
 
@@ -69,18 +70,22 @@ def features_from(spark: SparkSession, data_dir: str, out_dir: str, idf_scope: s
 
 
 def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair text trimmed of spaces, rows without text or label dropped."""
     return X.clean_text(pair_dataset_from(spark, data_dir))
 
 
 def tokenize_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of each cleaned pair text."""
     return X.tokenize(clean_text_job(spark, data_dir)).select(*KEYS, "tokens")
 
 
 def remove_stopwords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each cleaned pair text without English stop words."""
     return X.remove_stopwords(clean_text_job(spark, data_dir)).select(*KEYS, "filtered")
 
 
 def hashing_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts per (qid, docid, hash bucket)."""
     hashed = X.hash_terms(clean_text_job(spark, data_dir))
     return X.explode_sparse(hashed, "tf", "tf", KEYS)
 
@@ -94,6 +99,7 @@ def fit_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unnormalised TF-IDF weights per (qid, docid, bucket), IDF fitted on all rows."""
     rows = clean_text_job(spark, data_dir)
     _, transformed = X.fit_features(rows)
     return X.explode_sparse(transformed, "tf", "tf", KEYS, extra_vector=("features", "weight"))

@@ -14,19 +14,23 @@ from relpairs.sources.workspace import fresh_dir
 
 
 def row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the pair dataset and of each split side."""
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid")
     return Q.row_counts(train_test_split(dataset))
 
 
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label of the pair dataset."""
     return Q.label_distribution(pair_dataset_from(spark, data_dir))
 
 
 def missingness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of query, passage and label in the pair dataset."""
     return Q.missingness(pair_dataset_from(spark, data_dir))
 
 
 def text_length_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, mean and maximum character lengths of queries and passages."""
     return Q.text_length_stats(pair_dataset_from(spark, data_dir))
 
 
@@ -62,33 +66,40 @@ def export_report_csv_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def relevance_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct pairs per raw relevance grade, null included."""
     return Q.relevance_distribution(read_table(spark, data_dir, "qrels"))
 
 
 def approx_text_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate length deciles of queries and passages."""
     return Q.approx_length_quantiles(pair_dataset_from(spark, data_dir))
 
 
 def approx_distinct_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct judged queries, passages and pairs."""
     return Q.approx_distinct_counts(read_table(spark, data_dir, "qrels"))
 
 
 def negative_diversity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool size and how varied the sampled negatives are."""
     stages = stages_from(spark, data_dir)
     return Q.negative_diversity(stages.pool, stages.dataset)
 
 
 def split_leakage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries and passages found on both sides of the row-level split."""
     dataset = pair_dataset_from(spark, data_dir).select("qid", "docid")
     return Q.split_leakage(train_test_split(dataset))
 
 
 def duplicate_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and conflicting keys of the raw queries, passages and judgments."""
     queries, qrels, passages = load_raw(spark, data_dir)
     return Q.duplicate_key_report(queries, passages, qrels)
 
 
 def referential_integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dangling judgment references and never-judged queries and passages."""
     queries, qrels, passages = load_raw(spark, data_dir)
     return Q.referential_integrity(queries, qrels, passages)
 
@@ -106,12 +117,14 @@ def validate_queries_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def validate_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every passage row; write clean and quarantined rows; return all with reasons."""
     out = out_dir or fresh_dir(spark, "validate_passages")
     checked = V.validate_passages(read_table(spark, data_dir, "passages"))
     return _checked(spark, checked, out, ["docid", "passage", "reason"])
 
 
 def validate_qrels_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every judgment row; write clean and quarantined rows; return all with reasons."""
     out = out_dir or fresh_dir(spark, "validate_qrels")
     queries, qrels, passages = load_raw(spark, data_dir)
     checked = V.validate_qrels(qrels, queries, passages)

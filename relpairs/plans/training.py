@@ -160,6 +160,7 @@ def train_and_compare_models_job(spark: SparkSession, data_dir: str,
 
 def model_confusion_matrices_job(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
+    """Test-split confusion counts of the three classifiers."""
     out = out_dir or fresh_dir(spark, "model_confusion_matrices")
     compare_models(_features(spark, data_dir, out), out)
     return spark.read.parquet(f"{out}/confusion")
@@ -178,18 +179,21 @@ def _single_model(spark: SparkSession, data_dir: str, out: str, name: str) -> Da
 
 def train_logistic_regression_job(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
+    """Fit logistic regression on the training features; class-1 probability per test pair."""
     out = out_dir or fresh_dir(spark, "train_logistic_regression")
     pred = _single_model(spark, data_dir, out, "logistic_regression")
     return pred.select("qid", "docid", "label", "probability", "prediction")
 
 
 def train_linear_svc_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the linear SVM on the training features; margin per test pair."""
     out = out_dir or fresh_dir(spark, "train_linear_svc")
     pred = _single_model(spark, data_dir, out, "linear_svc")
     return pred.select("qid", "docid", "label", F.col("raw_1").alias("margin"), "prediction")
 
 
 def naive_bayes_scores_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit naive Bayes on the training features; raw class scores per test pair."""
     out = out_dir or fresh_dir(spark, "naive_bayes_scores")
     pred = _single_model(spark, data_dir, out, "naive_bayes")
     return pred.select("qid", "docid", "label", "raw_0", "raw_1", "prediction")
