@@ -1,6 +1,8 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from relpairs.sources.sinks import export_csv, read_csv_report
 from relpairs.sources.tables import read_collection_tsv, read_qrels_tsv, read_queries_tsv
 from relpairs.sources.versioned import VersionedTable
@@ -48,10 +50,10 @@ def test_versioned_table_keeps_last_commit(spark, tmp_path):
     assert table.read().count() == 0 and table.latest() is None
     table.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
     table.upsert(spark.createDataFrame([("a", None), ("c", 3)], "k string, v int"), ["k"], 1,
-                 keep=__import__("pyspark.sql.functions", fromlist=["col"]).col("v").isNotNull())
+                 keep=F.col("v").isNotNull())
     assert sorted(tuple(r) for r in table.read().collect()) == [("b", 2), ("c", 3)]
     # Replaying version 1 gives the same snapshot.
     table.upsert(spark.createDataFrame([("a", None), ("c", 3)], "k string, v int"), ["k"], 1,
-                 keep=__import__("pyspark.sql.functions", fromlist=["col"]).col("v").isNotNull())
+                 keep=F.col("v").isNotNull())
     assert sorted(tuple(r) for r in table.read().collect()) == [("b", 2), ("c", 3)]
     assert sorted(tuple(r) for r in table.read(0).collect()) == [("a", 1), ("b", 2)]
