@@ -123,6 +123,24 @@ def document_frequencies(tf_rows: DataFrame, rows: Column | int,
     return df_counts.select("bucket", "doc_freq", weight.alias("idf"))
 
 
+def hashing_stages(num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Tokens, stop words and hashing: transformers only, nothing to fit."""
+    return PipelineModel(stages=[tokenizer(), stopword_remover(), hasher(num_features=num_features)])
+
+
+def fit_idf_on_counts(hashed: DataFrame, fit_filter: Column | None = None,
+                      num_features: int = NUM_FEATURES,
+                      min_doc_freq: int = MIN_DOC_FREQ) -> PipelineModel:
+    """Fit IDF on already hashed rows (optionally only those matching ``fit_filter``).
+
+    Returns the full text-to-feature model.  Hashing once and fitting on the
+    cached counts avoids tokenising the text a second time for the transform.
+    """
+    fit_rows = hashed if fit_filter is None else hashed.where(fit_filter)
+    idf_model = idf(min_doc_freq=min_doc_freq).fit(fit_rows)
+    return PipelineModel(stages=[*hashing_stages(num_features).stages, idf_model])
+
+
 def fit_features(rows: DataFrame, fit_rows: DataFrame | None = None,
                  num_features: int = NUM_FEATURES,
                  min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:

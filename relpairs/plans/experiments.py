@@ -159,12 +159,16 @@ def fit_text_classifier(train: DataFrame, max_iter: int = 20, reg: float = 0.1)
     The logistic regression trains on the feature columns active in the
     training rows; the returned pipeline maps raw text to predictions.
     """
-    text_model = X.tfidf_pipeline().fit(train)
-    featured = text_model.transform(train).select("label", "features").persist()
+    hashed = X.hashing_stages().transform(train).select("label", "tf").persist()
+    featured = None
     try:
+        text_model = X.fit_idf_on_counts(hashed)
+        featured = text_model.stages[-1].transform(hashed).select("label", "features").persist()
         classifier = M.fit_compact(M.logistic_regression(max_iter=max_iter, reg=reg), featured)
     finally:
-        featured.unpersist()
+        hashed.unpersist()
+        if featured is not None:
+            featured.unpersist()
     return PipelineModel(stages=[*text_model.stages, *classifier.stages])
 
 

@@ -35,18 +35,21 @@ def featurize(dataset: DataFrame, out_dir: str, ratio: float = 0.8, seed: int =
     """Clean, featurise and split the pair dataset; write both splits and the model.
 
     ``idf_scope`` is "all" (document frequencies over every kept row) or
-    "train" (training rows only).  The split is keyed on (qid, docid).  The
-    cleaned rows are cached for the two passes (fit, then transform and write).
+    "train" (training rows only).  The split is keyed on (qid, docid).  Text is
+    tokenised and hashed once; the cached term counts feed both the IDF fit and
+    the written feature tables.
     """
     spark = dataset.sparkSession
-    rows = train_test_split(X.clean_text(dataset), ratio, seed).persist()
+    rows = train_test_split(X.clean_text(dataset), ratio, seed)
+    hashed = X.hashing_stages().transform(rows).drop("tokens", "filtered").persist()
     try:
-        fit_rows = rows.where(F.col("split") == "train") if idf_scope == "train" else rows
-        model, transformed = X.fit_features(rows, fit_rows)
+        fit_filter = F.col("split") == "train" if idf_scope == "train" else None
+        model = X.fit_idf_on_counts(hashed, fit_filter)
+        transformed = model.stages[-1].transform(hashed)
         write_features(transformed.select(*FEATURE_COLUMNS, "split"), f"{out_dir}/tables")
         save_model(model, f"{out_dir}/tfidf_model")
     finally:
-        rows.unpersist()
+        hashed.unpersist()
     train, test = read_features(spark, f"{out_dir}/tables")
     return FeatureSet(train, test, model, out_dir)
 
