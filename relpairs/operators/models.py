@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import VectorSlicer
@@ -28,14 +30,18 @@ class OneClassError(ValueError):
     """Training rows hold a single label, so no classifier can be fitted."""
 
 
-def require_two_classes(train: DataFrame, label_col: str = "label") -> None:
-    """Raise :class:`OneClassError` unless the rows hold both labels."""
-    labels = train.agg(F.countDistinct(label_col)).first()[0]
-    if labels < 2:
+def require_two_classes(train: DataFrame, label_col: str = "label") -> int:
+    """Raise :class:`OneClassError` unless the rows hold both labels; return the row count.
+
+    One aggregation gives both the labels present and the number of rows.
+    """
+    per_label = train.groupBy(label_col).count().collect()
+    if len(per_label) < 2:
         raise OneClassError(
-            f"training rows hold {labels} distinct label(s); a classifier needs both 0 and 1 "
-            "(is the negative pool empty?)"
+            f"training rows hold {len(per_label)} distinct label(s); a classifier needs both "
+            "0 and 1 (is the negative pool empty?)"
         )
+    return sum(r["count"] for r in per_label)
 
 
 def as_training(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -79,15 +85,24 @@ def active_buckets(rows: DataFrame, features_col: str = "features") -> list[int]
     return sorted(r[0] for r in found.collect())
 
 
-def fit_compact(estimator, train: DataFrame, features_col: str = "features") -> PipelineModel:
-    """Fit a linear model on only the feature columns that are non-zero in training.
+def idf_active_buckets(idf_model) -> list[int]:
+    """Buckets with a non-zero IDF weight in a fitted IDF model (at most its width)."""
+    return [int(i) for i in np.flatnonzero(idf_model.idf.toArray())]
+
+
+def fit_compact(estimator, train: DataFrame, features_col: str = "features",
+                indices: list[int] | None = None) -> PipelineModel:
+    """Fit a linear model on only the feature columns that can be non-zero in training.
 
     Columns that are zero in every training row get a zero coefficient anyway,
     so slicing them away leaves the same optimisation problem while each
-    optimiser step aggregates far shorter gradients.  The returned model
-    (slicer + classifier) scores full-width vectors.
+    optimiser step aggregates far shorter gradients.  ``indices`` may name a
+    superset of the active columns (for example the buckets with non-zero
+    IDF); without it they are found with one pass over the rows.  The returned
+    model (slicer + classifier) scores full-width vectors.
     """
-    indices = active_buckets(train, features_col)
+    if indices is None:
+        indices = active_buckets(train, features_col)
     if not indices:
         return PipelineModel(stages=[estimator.fit(train)])
     slicer = VectorSlicer(inputCol=features_col, outputCol="compact_features", indices=indices)

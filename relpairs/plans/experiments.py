@@ -163,8 +163,11 @@ def fit_text_classifier(train: DataFrame, max_iter: int = 20, reg: float = 0.1)
     featured = None
     try:
         text_model = X.fit_idf_on_counts(hashed)
-        featured = text_model.stages[-1].transform(hashed).select("label", "features").persist()
-        classifier = M.fit_compact(M.logistic_regression(max_iter=max_iter, reg=reg), featured)
+        idf_model = text_model.stages[-1]
+        featured = idf_model.transform(hashed).select("label", "features").persist()
+        # IDF was fitted on these rows: its non-zero buckets are exactly the active columns.
+        classifier = M.fit_compact(M.logistic_regression(max_iter=max_iter, reg=reg), featured,
+                                   indices=M.idf_active_buckets(idf_model))
     finally:
         hashed.unpersist()
         if featured is not None:
@@ -205,9 +208,8 @@ def scaling_curve(dataset: DataFrame, sizes=(5000, 10000, 20000), partitions=(4,
                 train = M.as_training(subset.where(F.col("split") == "train")).repartition(p).persist()
                 test = M.as_training(subset.where(F.col("split") == "test")).persist()
                 try:
-                    train_rows = train.count()
+                    train_rows = M.require_two_classes(train)
                     test.count()
-                    M.require_two_classes(train)
                     start = time.perf_counter()
                     model = fit_text_classifier(train)
                     seconds = time.perf_counter() - start
@@ -258,8 +260,7 @@ def train_text_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     rows = rows.persist()
     try:
         train = rows.where(F.col("split") == "train")
-        M.require_two_classes(train)
-        model = fit_text_classifier(M.sized_for_training(train, train.count()))
+        model = fit_text_classifier(M.sized_for_training(train, M.require_two_classes(train)))
         save_model(model, f"{out}/text_classifier")
         test = rows.where(F.col("split") == "test")
         scored(model, test).select("qid", "docid", "label", "probability", "prediction").write.mode(

@@ -42,18 +42,18 @@ def estimators() -> dict:
 
 
 def training_input(table: DataFrame) -> DataFrame:
-    """Feature rows with the label as double, sized, cached and materialised."""
+    """Feature rows with the label as double, checked for both labels, sized and cached."""
     rows = M.as_training(table.select("qid", "docid", "label", "features"))
-    n = rows.count()
+    n = M.require_two_classes(rows)
     rows = M.sized_for_training(rows, n).persist()
     rows.count()
     return rows
 
 
-def fit(name: str, estimator, train: DataFrame):
+def fit(name: str, estimator, train: DataFrame, indices: list[int] | None = None):
     """Fit one classifier; linear models train on their active feature columns."""
     if name in COMPACT_MODELS:
-        return M.fit_compact(estimator, train)
+        return M.fit_compact(estimator, train, indices=indices)
     return estimator.fit(train)
 
 
@@ -80,14 +80,15 @@ class TrainedModel:
     predictions: DataFrame  # cached scored test rows
 
 
-def fit_and_score(name: str, estimator, train: DataFrame, test: DataFrame) -> TrainedModel:
+def fit_and_score(name: str, estimator, train: DataFrame, test: DataFrame,
+                  indices: list[int] | None = None) -> TrainedModel:
     """Fit on materialised training rows, then score (and cache) every test row.
 
     ``train_time_s`` covers the fit only; ``infer_time_s`` covers scoring and
     materialising all test predictions.
     """
     start = time.perf_counter()
-    model = fit(name, estimator, train)
+    model = fit(name, estimator, train, indices)
     fitted = time.perf_counter()
     predictions = scored(model, test).persist()
     predictions.count()
@@ -112,10 +113,11 @@ def metrics_row(trained: TrainedModel) -> DataFrame:
 def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedModel], DataFrame]:
     """Fit and score the chosen classifiers; the caller unpersists the returned inputs."""
     train = training_input(features.train)
-    M.require_two_classes(train)
     test = M.as_training(features.test.select("qid", "docid", "label", "features")).persist()
     all_estimators = estimators()
-    trained = [fit_and_score(n, all_estimators[n], train, test) for n in names]
+    # Buckets with zero IDF are zero in every row, so linear models skip them.
+    indices = M.idf_active_buckets(features.model.stages[-1])
+    trained = [fit_and_score(n, all_estimators[n], train, test, indices) for n in names]
     return trained, train.unionByName(test)
 
 
@@ -277,15 +279,15 @@ def sampled_logistic_baseline_job(spark: SparkSession, data_dir: str, out_dir: s
     features = _features(spark, data_dir, out)
     cols = ["qid", "docid", "label", "features"]
     train = M.as_training(sample_n(features.train.select(*cols), train_n))
-    train_rows = train.count()
+    train_rows = M.require_two_classes(train)
     train = M.sized_for_training(train, train_rows).persist()
     test = M.as_training(sample_n(features.test.select(*cols), test_n, seed=43)).persist()
     try:
         train.count()
         test.count()
-        M.require_two_classes(train)
         estimator = M.logistic_regression(max_iter=200, reg=1.0 / train_rows, standardization=False)
-        trained = fit_and_score("logistic_regression", estimator, train, test)
+        trained = fit_and_score("logistic_regression", estimator, train, test,
+                                M.idf_active_buckets(features.model.stages[-1]))
         pred = trained.predictions
         counts = MET.binary_counts(pred)
         cls = MET.positive_class_from_counts(counts)
