@@ -115,9 +115,9 @@ def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedM
     train = training_input(features.train)
     test = M.as_training(features.test.select("qid", "docid", "label", "features")).persist()
     all_estimators = estimators()
-    # Buckets with zero IDF are zero in every row, so linear models skip them.
-    indices = M.idf_active_buckets(features.model.stages[-1])
-    trained = [fit_and_score(n, all_estimators[n], train, test, indices) for n in names]
+    # The IDF here may be fitted on more rows than the training side, so its
+    # non-zero buckets overstate the active columns; one pass finds them exactly.
+    trained = [fit_and_score(n, all_estimators[n], train, test) for n in names]
     return trained, train.unionByName(test)
 
 
@@ -286,8 +286,7 @@ def sampled_logistic_baseline_job(spark: SparkSession, data_dir: str, out_dir: s
         train.count()
         test.count()
         estimator = M.logistic_regression(max_iter=200, reg=1.0 / train_rows, standardization=False)
-        trained = fit_and_score("logistic_regression", estimator, train, test,
-                                M.idf_active_buckets(features.model.stages[-1]))
+        trained = fit_and_score("logistic_regression", estimator, train, test)
         pred = trained.predictions
         counts = MET.binary_counts(pred)
         cls = MET.positive_class_from_counts(counts)
