@@ -91,6 +91,15 @@ def _ranked_pool_draws(queries: DataFrame, pool: DataFrame, take, seed: int,
     return draws.select("qid", "docid", "u")
 
 
+def exclude_positives(candidates: DataFrame, positives: DataFrame) -> DataFrame:
+    """Candidate (qid, docid) pairs that are not positives, once each, labelled 0."""
+    return (
+        candidates.select("qid", "docid").distinct()
+        .join(positives.select("qid", "docid"), ["qid", "docid"], "left_anti")
+        .withColumn("label", F.lit(0))
+    )
+
+
 def sample_negatives(positives: DataFrame, pool: DataFrame, k: int = 1, seed: int = DEFAULT_SEED,
                      exact_k: bool = False,
                      max_pool_per_task: int = MAX_POOL_PER_TASK) -> DataFrame:

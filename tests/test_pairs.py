@@ -159,3 +159,11 @@ def test_random_top_k_matches_keyed_ranking_and_limits_map_side(spark):
         expected |= {(q, d) for d in ids}
     assert got == expected
     assert "WindowGroupLimit" in picked._jdf.queryExecution().toString()
+
+
+def test_exclude_positives_dedups_and_labels_zero(spark):
+    cands = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", "a")],
+                                  "qid string, docid string")
+    pos = spark.createDataFrame([("1", "b", 1)], "qid string, docid string, label int")
+    got = sorted(tuple(r) for r in S.exclude_positives(cands, pos).collect())
+    assert got == [("1", "a", 0), ("2", "a", 0)]
