@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relpairs.llm.archives import archived_pages
 from relpairs.llm.fingerprints import fingerprint_edits
 from relpairs.llm.language import identify_languages, learn_languages
 from relpairs.llm.licenses import scan_licenses
+from relpairs.llm.main_text import extract_main_text
 from relpairs.llm.near_duplicates import near_duplicates
 from relpairs.llm.packing import pack
 from relpairs.llm.quality import resample
+from relpairs.llm.segmentation import segment
 from relpairs.llm.vector_search import top_k, whole_vectors
+from relpairs.sources.workspace import fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +65,18 @@ def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least 80 % of their word pairs in common."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=2, percent=80)
+
+
+def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    return archived_pages(_table(spark, data_dir, "pages"), fresh_dir(spark, "archives"))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of every document."""
+    return segment(_table(spark, data_dir, "documents"))
