@@ -61,6 +61,8 @@ class Pieces:
         self.values = np.array([s for s, _ in self.scores.values()])[order]
         self.ids = np.array([i for _, i in self.scores.values()], np.int32)[order]
 
+        self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
+
     @staticmethod
     def _hash(text: str) -> int:
         total = 0
@@ -111,14 +113,16 @@ class Pieces:
                 back[end] = np.where(better, piece, back[end])
                 steps[end] = np.where(better, size, steps[end])
         each, at, columns = np.arange(n), np.full(n, length), []
+        none = np.iinfo(np.int64).max
         while at.any():  # the word's start leads to itself, with 0 steps
-            columns.append(np.where(at > 0, np.where(back[at, each] < 0, -1 - points[each, at - 1].astype(np.int64),
-                                                     back[at, each]), np.iinfo(np.int64).max))
+            piece = np.where(back[at, each] < 0, -1 - points[each, at - 1].astype(np.int64), back[at, each])
+            columns.append(np.where(at > 0, piece, none))
             at = at - steps[at, each]
-        found = []
-        for row in np.array(columns[::-1]).T:
-            row = row[row != np.iinfo(np.int64).max]
-            found.append(row.astype(np.int32) if row.min() >= 0 else np.array(self._spelled(row.tolist()), np.int32))
+        grid = np.array(columns[::-1]).T
+        used = grid != none
+        found = np.split(grid[used].astype(np.int32), np.cumsum(used.sum(axis=1))[:-1])
+        for i in np.flatnonzero((grid < 0).any(axis=1)).tolist():
+            found[i] = np.array(self._spelled(found[i].tolist()), np.int32)
         return first[length], first[length] - second[length], found
 
     def _spelled(self, ids: list[int]) -> list[int]:
@@ -126,6 +130,8 @@ class Pieces:
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """Up to ``n`` segmentations of a word with their scores, best first."""
+        if (word, n) in self.searched:
+            return self.searched[word, n]
         arcs: list[list[tuple[int, float, int]]] = [[] for _ in range(len(word) + 1)]
         ahead = [0.0] + [-np.inf] * len(word)
         for end in range(1, len(word) + 1):
@@ -143,6 +149,9 @@ class Pieces:
                 found.append((behind, self._spelled(list(path))))
             for start, score, piece in arcs[end]:
                 heapq.heappush(heap, (-(ahead[start] + behind + score), start, behind + score, (piece, *path)))
+        if len(self.searched) >= REMEMBERED // 10:
+            self.searched.clear()
+        self.searched[word, n] = found
         return found
 
     def decode(self, ids: list[int]) -> str:
