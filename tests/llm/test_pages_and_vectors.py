@@ -48,7 +48,7 @@ def test_reader_finds_records_across_ranges(spark, tmp_path):
 
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     def page(i, body):
-        return (i, f"http://site.org/{i}", "<html><head><title>t</title></head><body><nav><a>Menu</a></nav>"
+        return (i, f"http://site{i // 10}.org/{i}", "<html><head><title>t</title></head><body><nav><a>Menu</a></nav>"
                 f"<div class='cookie-notice'>Accept</div>{body}<script>x<1</script><footer>Foot</footer>")
     article = "<article><h1>Title</h1><p><b>One &amp;  two\n three<br><p>Four<aside>Ad</aside></article>"
     comments = "<div id=comments><p>First!</p></div>"
