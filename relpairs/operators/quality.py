@@ -256,7 +256,7 @@ def duplicate_key_report(queries: DataFrame, passages: DataFrame, qrels: DataFra
 
 
 def _dangling(rows: DataFrame, key: str, others: DataFrame, other_key: str, check: str) -> DataFrame:
-    known = others.where(F.col(other_key).isNotNull()).select(F.col(other_key).alias(key))
+    known = others.where(F.col(other_key).isNotNull()).select(F.col(other_key).alias(key)).distinct()
     missing = rows.where(F.col(key).isNotNull()).select(key).join(known, key, "left_anti")
     return missing.agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_ids")
