@@ -110,7 +110,7 @@ def metrics_row(trained: TrainedModel) -> DataFrame:
     )
 
 
-def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedModel], DataFrame]:
+def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedModel], list[DataFrame]]:
     """Fit and score the chosen classifiers; the caller unpersists the returned inputs."""
     train = training_input(features.train)
     test = M.as_training(features.test.select("qid", "docid", "label", "features")).persist()
@@ -118,13 +118,12 @@ def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedM
     # The IDF here may be fitted on more rows than the training side, so its
     # non-zero buckets overstate the active columns; one pass finds them exactly.
     trained = [fit_and_score(n, all_estimators[n], train, test) for n in names]
-    return trained, train.unionByName(test)
+    return trained, [train, test]
 
 
-def _release(trained: list[TrainedModel], inputs: DataFrame) -> None:
-    for t in trained:
-        t.predictions.unpersist()
-    inputs.unpersist()
+def _release(trained: list[TrainedModel], inputs: list[DataFrame]) -> None:
+    for cached in [*(t.predictions for t in trained), *inputs]:
+        cached.unpersist()
 
 
 def compare_models(features: FeatureSet, out_dir: str) -> DataFrame:
