@@ -2,8 +2,8 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (or the SparkContext checkpoint folder), so that every executor sees the same
-files and outputs survive the loss of any one machine.  When neither is set,
-the session's warehouse folder, where managed tables live, is used instead.
+files and outputs survive the loss of any one machine.  When neither is set, a
+local session uses its warehouse folder; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    master = spark.sparkContext.master
+    if not root and (master == "local" or master.startswith("local[")):
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
