@@ -85,13 +85,13 @@ def prune_collection(passages: DataFrame, pairs: DataFrame) -> DataFrame:
 def attach_text(pairs: DataFrame, chosen_queries: DataFrame, passages: DataFrame) -> DataFrame:
     """Add query and passage text and the combined ``text`` field.
 
-    Pairs without a passage row vanish.  The collection is reduced to one row
-    per id (map-side first) and shuffled by ``docid`` once; the join with the
-    pairs reuses that partitioning, and the pairs are read once.
+    Pairs without a passage row vanish.  Passages that no pair needs are left out
+    first; the rest are reduced to one row per id (map-side first), and the join
+    with the pairs reuses that partitioning.
     ``(qid, docid)`` is already unique: positives are distinct, negatives are
     unique per query and disjoint from them, and each id keeps one passage.
     """
-    texts = dedup_passages(passages)
+    texts = dedup_passages(prune_collection(passages, pairs))
     return (
         pairs.join(texts, "docid")
         .join(chosen_queries.select("qid", "query"), "qid")
