@@ -129,6 +129,48 @@ def _similar(width: int, percent: int):
     return run
 
 
+_SHINGLED = pa.schema([("node", pa.int64()), ("component", pa.int64()), ("text_key", pa.int64()),
+                       ("size", pa.int64()), ("shingle", pa.int64())])
+
+
+def _shingled(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            rows, hashes = distinct_shingles(batch.column("text"), width)
+            sizes = np.bincount(rows, minlength=batch.num_rows)
+            keys = np.zeros(batch.num_rows, np.uint64)
+            np.add.at(keys, rows, hashes)
+            yield pa.record_batch([
+                batch.column("node").take(pa.array(rows)), batch.column("component").take(pa.array(rows)),
+                pa.array(keys.view(np.int64)[rows]), pa.array(sizes[rows].astype(np.int64)),
+                pa.array(hashes.view(np.int64))], schema=_SHINGLED)
+    return run
+
+
+def _rare_meetings(nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` of different components that may still be similar, as ``a``, ``b``.
+
+    Every text's shingles are put in one order, rarest first.  The first shingle that
+    two texts share leaves room for at most the shingles after it, so similar texts
+    share one early in both.  An edited copy starts with its own edits: it meets
+    those with the same edits, and not the whole group that it was copied from.
+    """
+    shingled = staged(nodes.mapInArrow(
+        _shingled(width), "node long, component long, text_key long, size long, shingle long"), "near_duplicates")
+    shared = shingled.groupBy("shingle").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("node", "text_key").orderBy("texts", "shingle")
+    # Equal rows of one document take the same place.
+    early = shingled.join(shared, "shingle").withColumn("place", F.dense_rank().over(order) - 1).where(
+        (F.col("place") * 100 <= F.col("size") * (100 - percent)) & (F.col("texts") > 1))
+    early = staged(early.select("shingle", "node", "component", "size", (F.col("size") - F.col("place")).alias("room")),
+                   "near_duplicates")
+    other = early.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "room")))
+    pairs = early.join(other, "shingle").where(
+        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
+        & (F.least("room", "room_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent))
+    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``percent`` % alike.
 
@@ -142,8 +184,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Equal sets are first reduced to one node, so copies cost nothing further.  In
     each band's buckets, documents are compared with one of them at a time, which
-    joins most of a large group in linear work; pairs that are still in different
-    groups after that are then compared one by one, so that no link is lost.
+    joins most of a large group in linear work.  Documents whose buckets still hold
+    several groups are then compared where they share a rare enough shingle, which
+    all similar pairs do, so that no link is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = staged(texts.mapInArrow(
@@ -197,9 +240,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             pairs = open_.join(hubs, "key").where("component <> hub_component")
             pairs = pairs.select(F.col("node").alias("a"), "b")
         else:
-            other = open_.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = open_.join(other, "key").where("node < b and component <> other")
-            pairs = pairs.select(F.col("node").alias("a"), "b")
+            left = open_.select("node", "component").distinct()
+            left = left.join(bodies.withColumnRenamed("doc_id", "node"), "node")
+            pairs = _rare_meetings(left, width, percent)
         found = staged(found.unionAll(links(candidates(pairs))), "near_duplicates")
         groups = staged(components(found), "near_duplicates")
 

@@ -46,6 +46,28 @@ def test_near_duplicates_finds_every_link(spark, documents, texts, width):
             assert row.kept == (group[row.doc_id] == row.doc_id)
 
 
+def test_near_duplicates_in_a_group_of_uneven_copies(spark):
+    # Made-up copies of one text with 0 to 11 words replaced: some links run through other copies only.
+    draw = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        words = list(base if i % 5 else texts[i // 2].split())
+        for place in draw.choice(60, i % 12, replace=False):
+            words[place] = f"x{draw.integers(40)}"
+        texts.append(" ".join(words))
+    sets = [shingles(text, 2) for text in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert len(set(group)) > 10
+    assert {row.doc_id: row.component_id for row in rows} == dict(enumerate(group))
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates(documents.where("false")).count() == 0
 
