@@ -52,7 +52,7 @@ def test_near_duplicates_in_a_group_of_uneven_copies(spark):
     base = [f"w{i}" for i in range(60)]
     texts = []
     for i in range(150):
-        words = list(base if i % 5 else texts[i // 2].split())
+        words = list(base if i % 5 or not i else texts[i // 2].split())
         for place in draw.choice(60, i % 12, replace=False):
             words[place] = f"x{draw.integers(40)}"
         texts.append(" ".join(words))
