@@ -28,8 +28,6 @@ SLOTS = BANDS * BAND_ROWS
 MARGIN = 0.2
 # Shingles whose slot orders are held at a time.
 ELEMENTS = 1 << 14
-# Rounds that compare a bucket's documents with one of them, before the remaining pairs.
-HUB_ROUNDS = 2
 
 
 def super_minhash(rows: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
@@ -183,8 +181,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links and a null component, and is kept.
 
     Equal sets are first reduced to one node, so copies cost nothing further.  In
-    each band's buckets, documents are compared with one of them at a time, which
-    joins most of a large group in linear work.  Documents whose buckets still hold
+    each band's buckets, documents are compared with the one that meets the most
+    others, which joins most of a large group in linear work.  Documents whose buckets still hold
     several groups are then compared where they share a rare enough shingle, which
     all similar pairs do, so that no link is lost.
     """
@@ -202,8 +200,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = staged(firsts, "near_duplicates")
 
     keys = firsts.select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    buckets = staged(keys.join(shared.select("key"), "key"), "near_duplicates")
+    shared = keys.groupBy("key").agg(
+        F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("met")).where("lo < hi")
+    buckets = staged(keys.join(shared.select("key", "met"), "key"), "near_duplicates")
+    # The text that a group was copied from meets the most others.
+    central = buckets.groupBy("node").agg(F.sum("met").alias("met"))
+    buckets = staged(buckets.drop("met").join(central, "node"), "near_duplicates")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     sketches = staged(firsts.join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi")
                       .select("node", "sketch"), "near_duplicates")
@@ -222,29 +224,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # Ids repeat where rows do, hence one link per text that an id has.
     bodies = staged(texts.join(wanted, "doc_id", "left_semi"), "near_duplicates")
-    found = staged(members.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b and false"),
-                   "near_duplicates")
-    groups = None
-    for turn in range(HUB_ROUNDS + 1):
-        if groups is None:
-            open_ = buckets.withColumn("component", F.col("node"))
-        else:
-            open_ = buckets.join(groups, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-            mixed = open_.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-            open_ = staged(open_.join(mixed.where("lo < hi").select("key"), "key"), "near_duplicates")
-        if turn < HUB_ROUNDS:
-            rank = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("component"))
-            hubs = open_.groupBy("key").agg(F.min(rank).alias("hub")).select(
-                "key", F.col("hub.node").alias("b"), F.col("hub.component").alias("hub_component"))
-            pairs = open_.join(hubs, "key").where("component <> hub_component")
-            pairs = pairs.select(F.col("node").alias("a"), "b")
-        else:
-            left = open_.select("node", "component").distinct()
-            left = left.join(bodies.withColumnRenamed("doc_id", "node"), "node")
-            pairs = _rare_meetings(left, width, percent)
-        found = staged(found.unionAll(links(candidates(pairs))), "near_duplicates")
-        groups = staged(components(found), "near_duplicates")
+    rank = F.struct((-F.col("met")).alias("met"), F.col("node"))
+    hubs = buckets.groupBy("key").agg(F.min(rank).alias("hub")).select("key", F.col("hub.node").alias("b"))
+    found = staged(links(candidates(buckets.join(hubs, "key").select(F.col("node").alias("a"), "b"))), "near_duplicates")
+    groups = staged(components(found), "near_duplicates")
+
+    grouped = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    left = grouped.join(mixed.where("lo < hi").select("key"), "key").select("node", "component").distinct()
+    left = left.join(bodies.withColumnRenamed("doc_id", "node"), "node")
+    found = staged(found.unionAll(links(candidates(_rare_meetings(left, width, percent)))), "near_duplicates")
+    groups = staged(components(found), "near_duplicates")
 
     # An id may belong to several sets when its rows differ; that ties those sets together.
     several = members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
