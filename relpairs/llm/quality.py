@@ -134,7 +134,8 @@ def resample(documents: DataFrame, trusted: DataFrame, size: int | None = None,
         w["log_weight"].alias("log_weight"),
         F.when(w["n_ngrams"] > 0, w["log_weight"] - F.log(-F.log(draw))).alias("gumbel_key")))[0]
     weighed = documents.withColumn("_weight", weight).withColumn("_weight", made)
-    keys = staged(weighed.select("_weight.*").where("gumbel_key is not null"), "quality")
+    # A filter before writing would be pushed below the weights and compute them twice.
+    keys = staged(weighed.select("_weight.*"), "quality").where("gumbel_key is not null")
     if size is None:
         size = keys.where(F.col("log_weight") >= LEAST_RATIO * WEIGHED_LENGTH).count()
     last = kth_largest(keys, "gumbel_key", min(size, keys.count()))
