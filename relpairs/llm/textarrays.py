@@ -14,12 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at a time; temporary arrays take about 40 times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD95)
+_INVERSE = pow(int(_BASE), -1, 1 << 64)
+# Bytes whose powers of _BASE are held.
+BLOCK = 1 << 16
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str,
@@ -103,20 +106,36 @@ def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers 0 to ``size`` - 1 of ``base``, modulo 2**64."""
+    powers = np.full(size, base % (1 << 64), np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, _BASE)
-    down = np.full(size, np.uint64(pow(int(_BASE), -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(int(_BASE), BLOCK), _powers(_INVERSE, BLOCK)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal spans have equal hashes wherever they stand."""
-    up, down = _powers(1 << max(CHUNK_BYTES.bit_length(), int(len(data) + 1).bit_length()))
+    """64-bit hashes of byte spans; equal spans have equal hashes wherever they stand.
+
+    Sums are built block by block, so that a very long text takes 8 bytes for each of its own.
+    """
+    up, down = _block_powers()
+    blocks = len(data) // BLOCK + 1
+    block_up = _powers(pow(int(_BASE), BLOCK, 1 << 64), blocks)
+    block_down = _powers(pow(_INVERSE, BLOCK, 1 << 64), blocks)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for i, at in enumerate(range(0, len(data), BLOCK)):
+        part = _byte_values()[data[at:at + BLOCK]]
+        part *= up[:len(part)]
+        part *= block_up[i]
+        part[:1] += sums[at]
+        np.cumsum(part, out=sums[at + 1:at + 1 + len(part)])
+    scale = down[starts % BLOCK] * block_down[starts // BLOCK]
+    return mix((sums[ends] - sums[starts]) * scale + (ends - starts).astype(np.uint64))
 
 
 def distinct_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
