@@ -127,8 +127,7 @@ def _similar(width: int, percent: int):
     return run
 
 
-_SHINGLED = pa.schema([("node", pa.int64()), ("component", pa.int64()), ("text_key", pa.int64()),
-                       ("size", pa.int64()), ("shingle", pa.int64())])
+_SHINGLED = pa.schema([("node", pa.int64()), ("text_key", pa.int64()), ("size", pa.int64()), ("shingle", pa.int64())])
 
 
 def _shingled(width: int):
@@ -139,9 +138,8 @@ def _shingled(width: int):
             keys = np.zeros(batch.num_rows, np.uint64)
             np.add.at(keys, rows, hashes)
             yield pa.record_batch([
-                batch.column("node").take(pa.array(rows)), batch.column("component").take(pa.array(rows)),
-                pa.array(keys.view(np.int64)[rows]), pa.array(sizes[rows].astype(np.int64)),
-                pa.array(hashes.view(np.int64))], schema=_SHINGLED)
+                batch.column("node").take(pa.array(rows)), pa.array(keys.view(np.int64)[rows]),
+                pa.array(sizes[rows].astype(np.int64)), pa.array(hashes.view(np.int64))], schema=_SHINGLED)
     return run
 
 
@@ -153,15 +151,16 @@ def _rare_meetings(nodes: DataFrame, width: int, percent: int) -> DataFrame:
     share one early in both.  An edited copy starts with its own edits: it meets
     those with the same edits, and not the whole group that it was copied from.
     """
-    shingled = staged(nodes.mapInArrow(
-        _shingled(width), "node long, component long, text_key long, size long, shingle long"), "near_duplicates")
-    shared = shingled.groupBy("shingle").agg(F.count("*").alias("texts"))
-    order = Window.partitionBy("node", "text_key").orderBy("texts", "shingle")
-    # Equal rows of one document take the same place.
-    early = shingled.join(shared, "shingle").withColumn("place", F.dense_rank().over(order) - 1).where(
-        (F.col("place") * 100 <= F.col("size") * (100 - percent)) & (F.col("texts") > 1))
-    early = staged(early.select("shingle", "node", "component", "size", (F.col("size") - F.col("place")).alias("room")),
-                   "near_duplicates")
+    shingled = staged(nodes.select("node", "text").mapInArrow(
+        _shingled(width), "node long, text_key long, size long, shingle long"), "near_duplicates")
+    shared = shingled.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Room is the number of shingles from this one on.  Counted from the end, it needs no
+    # row for shingles of one text alone, which come first.  Equal rows of one document take the same place.
+    order = Window.partitionBy("node", "text_key").orderBy(F.desc("texts"), F.desc("shingle"))
+    early = shingled.join(shared, "shingle").withColumn("room", F.dense_rank().over(order).cast("long")).where(
+        F.col("room") * 100 >= F.col("size") * percent)
+    owners = nodes.select("node", "component").distinct()
+    early = staged(early.select("shingle", "node", "size", "room").join(owners, "node"), "near_duplicates")
     other = early.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "room")))
     pairs = early.join(other, "shingle").where(
         (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
@@ -196,7 +195,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = staged(linked.select("doc_id", *same).join(nodes, same).select("doc_id", "node").distinct(),
                      "near_duplicates")
     firsts = linked.join(nodes.withColumnRenamed("node", "doc_id"), [*same, "doc_id"]).select(
-        F.col("doc_id").alias("node"), "bands", "sketch")
+        F.col("doc_id").alias("node"), "bands")
     firsts = staged(firsts, "near_duplicates")
 
     keys = firsts.select("node", F.explode("bands").alias("key"))
@@ -207,8 +206,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     central = buckets.groupBy("node").agg(F.sum("met").alias("met"))
     buckets = staged(buckets.drop("met").join(central, "node"), "near_duplicates")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
-    sketches = staged(firsts.join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi")
-                      .select("node", "sketch"), "near_duplicates")
+    sketches = staged(linked.select("doc_id", "sketch").join(wanted, "doc_id", "left_semi")
+                      .withColumnRenamed("doc_id", "node"), "near_duplicates")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
