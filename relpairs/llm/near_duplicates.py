@@ -199,9 +199,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = staged(firsts, "near_duplicates")
 
     keys = firsts.select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(
-        F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("met")).where("lo < hi")
-    buckets = staged(keys.join(shared.select("key", "met"), "key"), "near_duplicates")
+    shared = keys.groupBy("key").agg(F.count("*").alias("met")).where("met > 1")
+    buckets = staged(keys.join(shared, "key"), "near_duplicates")
     # The text that a group was copied from meets the most others.
     central = buckets.groupBy("node").agg(F.sum("met").alias("met"))
     buckets = staged(buckets.drop("met").join(central, "node"), "near_duplicates")
