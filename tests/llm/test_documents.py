@@ -18,6 +18,7 @@ from relpairs.llm.packing import CAPACITY, pack, plan_patterns
 from relpairs.llm.quality import resample
 from relpairs.llm.segmentation import BYTE_SCORE, load_pieces, segment
 from relpairs.llm.selection import kth_largest
+from relpairs.llm.textarrays import BLOCK, span_hashes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -180,3 +181,13 @@ def test_kth_largest(spark):
     order = sorted((v for v in values if v is not None), reverse=True)
     assert [kth_largest(df, "v", k) for k in (1, 2, 40, 102)] == [order[k - 1] for k in (1, 2, 40, 102)]
     assert kth_largest(df, "v", 103) is None
+
+
+def test_equal_words_hash_alike_wherever_they_stand():
+    word, places = b"harbour", np.array([0, 9, BLOCK - 3, BLOCK, 3 * BLOCK - 7])
+    data = np.full(3 * BLOCK, 32, np.uint8)
+    for at in (0, 9, BLOCK - 3, 3 * BLOCK - 7):
+        data[at:at + len(word)] = list(word)
+    hashes = span_hashes(data, places, places + len(word))
+    assert len(set(hashes[[0, 1, 2, 4]].tolist())) == 1
+    assert hashes[3] != hashes[0]
