@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,15 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 ARTICLE = {"article", "main"}
 # Elements that hold no main text.
 APART = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog", "button"}
-# Words in a class, id or role that say the same.
+# Words of class names, ids and roles that say the same, if the rest of the name is in PLAIN_NAMES.
 APART_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+PLAIN_NAMES = {"", "area", "bar", "block", "box", "container", "links", "list", "main", "page", "posts", "section", "site",
+               "slot", "top", "unit", "wrapper"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
     "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
@@ -74,6 +77,13 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
                 yield "open", name, f"<{name} {names}"
 
 
+@lru_cache(maxsize=10_000)
+def _set_apart(names: str) -> bool:
+    """Whether one of an element's names, as a whole, is that of navigation, adverts and the like."""
+    words = [set(re.split(r"[^a-z]+", name)) for name in names.lower().split()]
+    return any(w & APART_NAMES and w <= APART_NAMES | PLAIN_NAMES for w in words)
+
+
 def _key(token: str) -> int:
     return xxhash.xxh3_64_intdigest(token) >> 1
 
@@ -87,12 +97,13 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's article, one a line.
 
     With an article or main element, only what stands in one counts.  Otherwise all
-    text counts but that of the ``template``.
+    text counts but that of the ``template``.  If all articles stand in elements set
+    apart, the longer of their text and the text outside counts.
     """
-    open_: list[tuple[str, bool, bool]] = []  # name, inside an element set apart, inside an article
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    open_: list[tuple[str, bool, int]] = []  # name, inside an element set apart, and the article as in ``inside``
+    blocks: list[list[str]] = [[], [], []]
     part: list[str] = []
-    apart = inside = False
+    apart, inside = False, 0  # 1 in an article within an element set apart, 2 in any other
 
     def end_block() -> None:
         if part:
@@ -114,16 +125,18 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
             continue
         if kind == "open" and name in ENCLOSING:
             open_.append((name, apart, inside))
-            names = set(re.split(r"[^a-z]+", token.partition(" ")[2].lower())) if token[-1] != " " else ()
-            skip = name in APART or (name not in ("html", "body", "article", "main") and bool(APART_NAMES & set(names)))
-            apart, inside = apart or skip, inside or name in ARTICLE
+            if name in ARTICLE and not inside:
+                apart, inside = False, 1 if apart else 2
+            elif name in APART or name not in ("html", "body", *ARTICLE) and _set_apart(token.partition(" ")[2]):
+                apart = True
         elif kind == "close" and any(x[0] == name for x in open_):
             while True:
                 last, apart, inside = open_.pop()
                 if last == name:
                     break
     end_block()
-    return "\n".join(blocks[True] or blocks[False])
+    outside, wrapped, article = map("\n".join, blocks)
+    return article or max(outside, wrapped, key=len)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

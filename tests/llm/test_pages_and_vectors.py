@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 
 from relpairs.llm.archives import MAGIC, archived_pages, read_archives, warc_record
-from relpairs.llm.main_text import extract_main_text
+from relpairs.llm.main_text import extract_main_text, main_text
 from relpairs.llm.vector_search import top_k, whole_vectors
 
 PAGES = [(1, "http://a.org/1", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://a.org/3", None), (4, "u v", ""),
@@ -61,6 +61,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[10].text == "Own 10" and found[10].n_chars == 6
 
 
+def test_main_text_of_articles_in_wrappers_with_telling_names():
+    article = "<article><p>Own text</p><div class='ad'>Buy</div></article>"
+    for wrapper in ("div class='has-sidebar'", "div class='header-fixed'", "div class='header'", "form", "div id=widget"):
+        assert main_text(f"<nav>Menu</nav><{wrapper}>{article}</{wrapper.split()[0]}><p>Imprint") == "Own text"
+    assert main_text("<div class='has-sidebar'><p>Own text</p></div>") == "Own text"
+    assert main_text("<div class='site-footer x'>Foot</div><p>Own text</p>") == "Own text"
+    assert main_text(f"{article}<div id=comments><article>First, and longer than the text</article></div>") == "Own text"
+
+
 def test_search_equals_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(700, 8)).round(2)
     values[100:400] = values[100]  # ties
