@@ -3,33 +3,40 @@
 A page is read as tokens: tags (with class and id) and pieces of text.  How often a
 token stands on each page of a host is its occurrence vector, and tokens with equal
 vectors form a class.  Classes whose tokens stand once on most pages are the host's
-template; what lies between them are slots, which hold what differs from page to page.
-Slots inside navigation, adverts and the like are left out, and so is text that is
-itself part of the template, unless it stands inside the article.
+template, without tokens that do not keep to the order of their class, if they are
+nested: each lies in the same gaps of every larger class.  What lies between the
+template's tokens are slots, which hold what differs from page to page.  The text comes
+from the slots; tag and class names only choose among them.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from array import array
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relpairs.llm.staging import staged
-from relpairs.llm.textarrays import chunks, map_texts
+from relpairs.llm.textarrays import CHUNK_BYTES, chunks, map_texts, mix
 
 # A template token stands once on at least this share of a host's pages, and on three at least.
 SUPPORT, LEAST_PAGES = 0.5, 3
 # Tokens with equal vectors that make a class part of the template.
 CLASS_SIZE = 2
+# Share of its pages on which a class must be ordered and nested alike, so that a few odd pages do no harm.
+STEADY = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -88,16 +95,11 @@ def _key(token: str) -> int:
     return xxhash.xxh3_64_intdigest(token) >> 1
 
 
-def page_tokens(page: str) -> Counter:
-    """How often each tag and each piece of text stands on a page."""
-    return Counter(" ".join(token.split()) for _, _, token in _tokens(page) if not token.isspace())
-
-
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's article, one a line.
 
-    With an article or main element, only what stands in one counts.  Otherwise all
-    text counts but that of the ``template``.  If all articles stand in elements set
+    Text of the ``template`` is left out.  With an article or main element, only what
+    stands in one counts.  If all articles stand in elements set
     apart, the longer of their text and the text outside counts.
     """
     open_: list[tuple[str, bool, int]] = []  # name, inside an element set apart, and the article as in ``inside``
@@ -114,7 +116,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
     for kind, name, token in _tokens(page):
         if kind == "text":
-            if not apart and (inside or not template or _key(" ".join(token.split())) not in template):
+            if not apart and (not template or _key(" ".join(token.split())) not in template):
                 part.append(token)
             continue
         if name in BLOCKS:
@@ -139,36 +141,119 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     return article or max(outside, wrapped, key=len)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrence vectors as sums over pages, so that parts of a host add up."""
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed tokens of each page in order, as bytes."""
     for batch in chunks(batches, "html"):
-        sums: dict[tuple[str, int], np.ndarray] = {}
-        for host, page_key, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for token, count in page_tokens(page or "").items():
-                vector = xxhash.xxh3_64_intdigest(f"{page_key} {count}") >> 33
-                key = (host, _key(token))
-                sums[key] = sums.get(key, 0) + np.array([1, count, vector])
-        hosts, tokens = zip(*sums, strict=True) if sums else ((), ())
-        numbers = np.array(list(sums.values()), np.int64).reshape(-1, 3)
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), *map(pa.array, numbers.T)],
-                              names=["host", "token", "pages", "times", "vector"])
+        tokens = [array("q", [_key(" ".join(token.split())) for _, _, token in _tokens(page or "")
+                              if not token.isspace()]).tobytes() for page in batch.column("html").to_pylist()]
+        yield pa.record_batch([batch.column("host"), pa.array(tokens, pa.binary())], names=["host", "tokens"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrence vectors and places as sums over pages, so that parts of a host add up."""
+    for batch in chunks(batches, "tokens", 8 * CHUNK_BYTES):
+        sizes = pc.binary_length(batch.column("tokens")).to_numpy() // 8
+        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.int64)
+        page = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((tokens, page))  # stable, so a token's first place comes first
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(tokens[order]) != 0) | (np.diff(page[order]) != 0)
+        heads = np.flatnonzero(new)
+        times, first = np.diff(np.append(heads, len(order))), order[heads]
+        ids = batch.column("row").to_numpy().astype(np.uint64)
+        sums = pd.DataFrame({
+            "host": batch.column("host").to_pandas().to_numpy()[page[first]], "token": tokens[first], "pages": 1,
+            "times": times, "vector": (mix(mix(ids)[page[first]] + times.astype(np.uint64)) >> np.uint64(31)).view(np.int64),
+            "place": first - (np.cumsum(sizes) - sizes)[page[first]]})
+        yield pa.RecordBatch.from_pandas(sums.groupby(["host", "token"], as_index=False).sum(), preserve_index=False)
+
+
+def _in_order(places: list[int]) -> list[int]:
+    """Indices of the longest rising sequence of ``places``."""
+    if all(a < b for a, b in pairwise(places)):
+        return list(range(len(places)))
+    ends, last, before = [], [], []
+    for i, place in enumerate(places):
+        size = bisect(ends, place)
+        ends[size:size + 1], last[size:size + 1] = [place], [i]
+        before.append(last[size - 1] if size else -1)
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return chain[::-1]
+
+
+def _arranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many pages a token leaves the order of its class (``other`` is null and ``gaps`` its index
+    there), and on how many a class lies how in the gaps of each larger one."""
+    for batch in chunks(batches, "tokens"):
+        counts: Counter = Counter()
+        for host, tokens, classes in zip(*(batch.column(c).to_pylist() for c in ("host", "tokens", "classes")),
+                                         strict=True):
+            places = {token: place for place, token in enumerate(array("q", tokens))}
+            larger: list[tuple[int, list[int], list[int]]] = []
+            for number, members in enumerate(classes):
+                if members[0] not in places:
+                    continue
+                own = [places[token] for token in members]
+                chain = _in_order(own)
+                if len(chain) < len(own):
+                    for i in set(range(len(own))).difference(chain):
+                        counts[host, number, None, i] += 1
+                own = [own[i] for i in chain]
+                for other, edges, indices in larger:
+                    gaps = array("q", [indices[bisect(edges, place)] for place in (own[0], own[-1])]).tobytes()
+                    counts[host, number, other, xxhash.xxh3_64_intdigest(gaps) >> 1] += 1
+                larger.append((number, own, [-1, *chain]))
+        hosts, *numbers = zip(*((*key, n) for key, n in counts.items()), strict=True) if counts else [()] * 5
+        yield pa.record_batch([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+                              names=["host", "class", "other", "gaps", "n"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: the tokens of its classes that stand once on most pages.
+    """``host`` and ``template``: the tokens of its ordered and nested classes that stand once on most pages.
 
-    Takes ``host``, ``page_key`` (differs between pages) and ``html``.  A template has
-    at most 1 / SUPPORT times the tokens of a mean page, however many pages a host has.
+    Takes ``host`` and ``html``.  A template has at most 1 / SUPPORT times the tokens of
+    a mean page, however many pages a host has.
     """
-    counts = pages.select("host", "page_key", "html").mapInArrow(
-        _counted, "host string, token long, pages long, times long, vector long")
-    counts = counts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "vector")])
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+    read = pages.select("host", "html").mapInArrow(_read, "host string, tokens binary")
+    read = staged(read.withColumn("row", F.monotonically_increasing_id()), "page_tokens")
+    sums = ("pages", "times", "vector", "place")
+    counts = read.mapInArrow(_counted, "host string, token long, " + ", ".join(f"{c} long" for c in sums))
+    counts = counts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in sums])
+    sizes = read.groupBy("host").agg(F.count("*").alias("all_pages"))
     often = counts.where((F.col("times") == F.col("pages")) & (F.col("pages") >= LEAST_PAGES)).join(sizes, "host")
     often = often.where(F.col("pages") >= SUPPORT * F.col("all_pages"))
-    classes = often.groupBy("host", "pages", "vector").agg(F.collect_set("token").alias("tokens"))
-    return classes.where(F.size("tokens") >= CLASS_SIZE).groupBy("host").agg(
-        F.flatten(F.collect_list("tokens")).alias("template"))
+    # Tokens of a class stand on the same pages, so the sums of their places have their order.
+    classes = often.groupBy("host", "pages", "vector").agg(
+        F.array_sort(F.collect_list(F.struct("place", "token")))["token"].alias("tokens"))
+    largest = F.reverse(F.array_sort(F.collect_list(F.struct("pages", F.size("tokens").alias("size"), "vector", "tokens"))))
+    classes = classes.where(F.size("tokens") >= CLASS_SIZE).groupBy("host").agg(largest.alias("all"))
+    classes = classes.select("host", F.col("all.tokens").alias("classes"), F.col("all.pages").alias("pages"))
+    classes = staged(classes, "token_classes")
+
+    gaps = read.join(classes, "host").select("host", "tokens", "classes").mapInArrow(
+        _arranged, "host string, class long, other long, gaps long, n long")
+    gaps = gaps.groupBy("host", "class", "other", "gaps").agg(F.sum("n").alias("n"))
+    moving = gaps.where("other is null").groupBy("host").agg(
+        F.collect_list(F.struct("class", "gaps", "n")).alias("moving"))
+    gaps = gaps.where("other is not null").groupBy("host", "class", "other").agg(
+        F.max("n").alias("alike"), F.sum("n").alias("n"))
+    # A class is judged by the larger classes that are valid themselves.
+    crossing = gaps.where(F.col("alike") < STEADY * F.col("n")).groupBy("host").agg(
+        F.array_sort(F.collect_list(F.struct("class", "other"))).alias("crossing"))
+    invalid = F.aggregate("crossing", F.array().cast("array<long>"), lambda found, pair: F.when(
+        F.array_contains(found, pair["other"]), found).otherwise(F.array_union(found, F.array(pair["class"]))))
+
+    def kept(members: Column, number: Column) -> Column:
+        moved = F.filter("moving", lambda m: (m["class"] == number) & (m["n"] > (1 - STEADY) * F.get("pages", number)))
+        moved = F.coalesce(F.transform(moved, lambda m: m["gaps"]), F.array().cast("array<long>"))
+        steady = F.filter(members, lambda _, i: ~F.array_contains(moved, i.cast("long")))
+        crosses = F.coalesce(F.array_contains("invalid", number.cast("long")), F.lit(False))
+        return F.when(crosses | (F.size(steady) < CLASS_SIZE), F.array().cast("array<long>")).otherwise(steady)
+
+    classes = classes.join(moving, "host", "left").join(crossing.select("host", invalid.alias("invalid")), "host", "left")
+    return classes.select("host", F.flatten(F.transform("classes", kept)).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -180,7 +265,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = staged(deduce_templates(pages.withColumn("page_key", F.xxhash64("page_id", "url"))), "main_text")
+    templates = staged(deduce_templates(pages), "main_text")
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, template: pa.Array) -> pa.Array:

@@ -70,6 +70,20 @@ def test_main_text_of_articles_in_wrappers_with_telling_names():
     assert main_text(f"{article}<div id=comments><article>First, and longer than the text</article></div>") == "Own text"
 
 
+def test_main_text_leaves_out_what_a_host_repeats_inside_its_articles(spark):
+    def article(i):
+        # "Share it" and "Or print it" have no fixed place among the rest, so they are no template.
+        moving = "<p>Share it</p><p>Or print it</p>"
+        return (f"<article><p>Read our terms</p>{moving * (i % 2)}<p>Own {i} text</p><b>All rights reserved</b>"
+                f"{moving * (1 - i % 2)}</article>")
+    frame = spark.createDataFrame([(i, "http://a.org/", article(i)) for i in range(8)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in extract_main_text(frame).collect()}
+    for i, lines in found.items():
+        assert f"Own {i} text" in lines and "Read our terms" not in lines
+        assert not any("rights" in line for line in lines) and "Share it" in lines
+
+
 def test_search_equals_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(700, 8)).round(2)
     values[100:400] = values[100]  # ties
