@@ -16,7 +16,7 @@ import re
 from array import array
 from bisect import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -37,6 +37,8 @@ SUPPORT, LEAST_PAGES = 0.5, 3
 CLASS_SIZE = 2
 # Share of its pages on which a class must be ordered and nested alike, so that a few odd pages do no harm.
 STEADY = 0.9
+# A page whose text is template but for less than this share is taken for a copy, and its text is kept.
+OWN = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -96,33 +98,51 @@ def _key(token: str) -> int:
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+    """The text blocks of a page's article, one a line; see ``_main_text``."""
+    return _main_text(_tokens(page), template)
+
+
+def _main_text(tokens: Iterable[tuple[str, str, str]], template: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's article, one a line.
 
-    Text of the ``template`` is left out.  With an article or main element, only what
+    Text of the ``template`` is left out, unless hardly any other is there.  With an article or main element, only what
     stands in one counts.  If all articles stand in elements set
     apart, the longer of their text and the text outside counts.
     """
     open_: list[tuple[str, bool, int]] = []  # name, inside an element set apart, and the article as in ``inside``
     blocks: list[list[str]] = [[], [], []]
+    whole: list[list[str]] = [[], [], []]  # with the template's text
     part: list[str] = []
+    own: list[str] = []
     apart, inside = False, 0  # 1 in an article within an element set apart, 2 in any other
 
     def end_block() -> None:
         if part:
             text = " ".join(html.unescape("".join(part)).split())
+            own_text = text if len(own) == len(part) else " ".join(html.unescape("".join(own)).split())
             if text:
-                blocks[inside].append(text)
+                whole[inside].append(text)
+            if own_text:
+                blocks[inside].append(own_text)
             part.clear()
+            own.clear()
+
+    def chosen(texts: list[list[str]]) -> str:
+        outside, wrapped, article = map("\n".join, texts)
+        return article or max(outside, wrapped, key=len)
 
-    for kind, name, token in _tokens(page):
+    for kind, name, token in tokens:
         if kind == "text":
-            if not apart and (not template or _key(" ".join(token.split())) not in template):
+            if not apart:
                 part.append(token)
+                if not template or _key(" ".join(token.split())) not in template:
+                    own.append(token)
             continue
         if name in BLOCKS:
             end_block()
         elif name == "br":
             part.append(" ")
+            own.append(" ")
         if name not in ENCLOSING and kind == "close" or name in VOID:
             continue
         if kind == "open" and name in ENCLOSING:
@@ -137,16 +157,23 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 if last == name:
                     break
     end_block()
-    outside, wrapped, article = map("\n".join, blocks)
-    return article or max(outside, wrapped, key=len)
+    text = chosen(whole)
+    if not template:
+        return text
+    kept = chosen(blocks if not any(whole[2]) else [[], [], blocks[2]])
+    return kept if len(kept) >= OWN * len(text) else text
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashed tokens of each page in order, as bytes."""
+    """The hashed tokens of each page in order, as bytes, and a hash of its main text."""
     for batch in chunks(batches, "html"):
-        tokens = [array("q", [_key(" ".join(token.split())) for _, _, token in _tokens(page or "")
-                              if not token.isspace()]).tobytes() for page in batch.column("html").to_pylist()]
-        yield pa.record_batch([batch.column("host"), pa.array(tokens, pa.binary())], names=["host", "tokens"])
+        hashed, contents = [], []
+        for page in batch.column("html").to_pylist():
+            tokens = list(_tokens(page or ""))
+            hashed.append(array("q", [_key(" ".join(t.split())) for _, _, t in tokens if not t.isspace()]).tobytes())
+            contents.append(_key(_main_text(tokens)))
+        yield pa.record_batch([batch.column("host"), pa.array(hashed, pa.binary()), pa.array(contents, pa.int64())],
+                              names=["host", "tokens", "content"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,14 +241,16 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``: the tokens of its ordered and nested classes that stand once on most pages.
 
     Takes ``host`` and ``html``.  A template has at most 1 / SUPPORT times the tokens of
-    a mean page, however many pages a host has.
+    a mean page, however many pages a host has.  Pages with equal main text count once.
     """
-    read = pages.select("host", "html").mapInArrow(_read, "host string, tokens binary")
+    read = pages.select("host", "html").mapInArrow(_read, "host string, tokens binary, content long")
     read = staged(read.withColumn("row", F.monotonically_increasing_id()), "page_tokens")
+    distinct = read.groupBy("host", "content").agg(F.min("row").alias("row"))
+    read = read.join(distinct.select("row"), "row", "left_semi").select("row", "host", "tokens")
     sums = ("pages", "times", "vector", "place")
     counts = read.mapInArrow(_counted, "host string, token long, " + ", ".join(f"{c} long" for c in sums))
     counts = counts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in sums])
-    sizes = read.groupBy("host").agg(F.count("*").alias("all_pages"))
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("all_pages"))
     often = counts.where((F.col("times") == F.col("pages")) & (F.col("pages") >= LEAST_PAGES)).join(sizes, "host")
     often = often.where(F.col("pages") >= SUPPORT * F.col("all_pages"))
     # Tokens of a class stand on the same pages, so the sums of their places have their order.

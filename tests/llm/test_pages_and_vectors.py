@@ -84,6 +84,16 @@ def test_main_text_leaves_out_what_a_host_repeats_inside_its_articles(spark):
         assert not any("rights" in line for line in lines) and "Share it" in lines
 
 
+def test_main_text_keeps_articles_that_a_host_has_in_many_copies(spark):
+    copied = "<div>First copied line</div><div>Second copied line</div>"
+    rows = [(i, "http://a.org/", copied) for i in range(6)]
+    rows += [(i, "http://a.org/", f"<div>Own {i}</div><div>and more {i}</div>") for i in range(6, 10)]
+    # Copies that differ in a trifle.
+    rows += [(i, None, f"{copied}<div>{i}</div>") for i in range(10, 15)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(("First copied line\nSecond copied line" in r.text) == (not 6 <= r.page_id < 10) for r in found)
+
+
 def test_search_equals_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(700, 8)).round(2)
     values[100:400] = values[100]  # ties
