@@ -28,6 +28,8 @@ SAMPLE_TEXTS = 100_000
 LEAST_SHARE = 5e-5
 SLOTS, PROBES = 1 << 18, 4
 UNKNOWN = "und"
+# Labelled texts to calibrate on, and the part of a language's median share that its texts must reach.
+CALIBRATION_TEXTS, LEAST_OF_MEDIAN = 5_000, 0.25
 
 
 @lru_cache(maxsize=1)
@@ -126,26 +128,43 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``documents``, in place of columns of these names.
+    """Add ``lang_pred``, ``score`` and ``share`` to ``documents``, in place of columns of these names.
 
-    ``score`` is the language's part of the corrected hits of all languages, 0 to 1.
-    Null texts and texts without letters are ``und`` with score 0, and so is every text
-    if no language was learned.  Equal hits go to the first language by name.
+    ``score`` is the language's part of the corrected hits of all languages, 0 to 1, and
+    ``share`` the part of the text's own n-grams that the language contains: it is low for
+    texts in none of the languages.  Null texts and texts without letters are ``und`` with
+    score and share 0, and so is every text if no language was learned.  Equal hits go to the first language by name.
     """
     known = np.array(filters.languages or [UNKNOWN], object)
 
     def find(texts: pa.Array) -> pa.Array:
         n = len(texts)
-        hits = filters.hits(*character_ngrams(texts), n) if filters.languages else np.zeros((n, 1))
+        rows, ngrams = character_ngrams(texts)
+        hits = filters.hits(rows, ngrams, n) if filters.languages else np.zeros((n, 1))
+        share = hits.max(axis=1) / np.maximum(np.bincount(rows, minlength=n), 1)
         score = hits.max(axis=1) / np.maximum(hits.sum(axis=1), 1e-9)
         named = _has_letter(texts)
         return pa.StructArray.from_arrays([
             pa.array(np.where(named, known[hits.argmax(axis=1)], UNKNOWN), pa.string()),
-            pa.array(np.where(named, score, 0.0))], ["lang_pred", "score"])
+            pa.array(np.where(named, score, 0.0)), pa.array(np.where(named, share, 0.0))],
+            ["lang_pred", "score", "share"])
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, share double")
     def language(texts: pa.Array) -> pa.Array:
         return map_texts(texts, find)
 
     return documents.withColumn("_language", language("text")).withColumns({
-        "lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+        name: F.col(f"_language.{name}") for name in ("lang_pred", "score", "share")}).drop("_language")
+
+
+def least_shares(labelled: DataFrame, filters: LanguageFilters) -> dict[str, float]:
+    """The ``share`` that a text in each language has at least, by a keyed sample of labelled texts.
+
+    Short texts and such with names or numbers have less than the median, but texts in
+    other languages and strings of random letters have far less.
+    """
+    labelled = labelled.where("text is not null and lang is not null")
+    part = CALIBRATION_TEXTS / max(1, labelled.count())
+    found = identify_languages(labelled.where(keyed_uniform("shares", F.xxhash64("text")) < part), filters)
+    medians = dict(found.where("lang = lang_pred").groupBy("lang").agg(F.median("share")).collect())
+    return {name: LEAST_OF_MEDIAN * medians.get(name, 0.0) for name in filters.languages}

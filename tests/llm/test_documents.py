@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import select_language
 from relpairs.llm.components import components
 from relpairs.llm.fingerprints import fingerprint_edits
 from relpairs.llm.language import identify_languages, learn_languages
@@ -175,6 +176,17 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert {r.lang_pred for r in identify_languages(odd, learn_languages(documents.where("false"))).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    letters = np.random.default_rng(1).choice(list(string.ascii_lowercase + "  "), 900)
+    # Made up for the test: random letters, and a Finnish sentence without a label.
+    odd = [(-1, "".join(letters), None), (-2, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan.", None)]
+    mixed = documents.unionAll(spark.createDataFrame(odd, documents.schema))
+    kept = {r.doc_id for r in select_language(spark, mixed, small_dir).collect()}
+    clean = {r.doc_id for r in documents.where("length(text) > 20").collect()}
+    assert clean <= kept and not {-1, -2} & kept
+
+
 def test_kth_largest(spark):
     values = [float(i % 7) for i in range(100)] + [1e9, -1e9, None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
