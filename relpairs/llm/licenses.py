@@ -1,5 +1,7 @@
 """Find license notices in texts: exact phrases, and lines that contain most of a known notice.
 
+A notice may be wrapped, so the words around each line break count as a line too.
+
 The second part is a set-similarity join.  Words of the notices are ordered from
 the rarest to the most frequent in all documents.  A line that holds enough of a
 notice must hold one of the notice's first words in that order (prefix filter), have
@@ -58,11 +60,12 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of PHRASES), ``first_word`` and
     ``last_word`` (smallest and largest start of one, counted in words from 0, else
-    null), ``base_labels``, ``labels`` (also of lines that hold at least ``contained``
-    of a notice) and ``score`` (1 for a phrase, else the largest share held).
+    null), ``base_labels``, ``labels`` (also of lines, or words around a line break, that
+    hold at least ``contained`` of a notice) and ``score`` (1 for a phrase, else the largest share held).
 
     Null and empty texts have no words and no labels.  Repeated rows stay as they are.
     """
+    longest = max(len(text.split()) for _, text in notices)
     notices = [(label, sorted(set(text.split()))) for label, text in notices]
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, words in notices for w in words})])
     fewest = min(math.ceil(contained * len(words)) for _, words in notices)
@@ -70,16 +73,38 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     lines = F.transform(F.split(lower, "\n"), lambda line: F.array_remove(F.split(line, _BETWEEN_WORDS), ""))
 
+    def around_breaks(lines: Column) -> Column:
+        """As many words before and after each line break as the longest notice has; breaks count as words."""
+        words = F.flatten(F.transform(lines, lambda line: F.concat(line, F.array(F.lit("\n")))))
+
+        def windows(words: Column) -> Column:
+            breaks = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(words, i) == "\n")
+            return F.transform(breaks, lambda i: F.slice(
+                words, F.greatest(F.lit(1), i - longest), F.lit(2 * longest + 1)))
+        return F.transform(F.array(words), windows)[0]
+
+    def may_hold_notice(seen: Column) -> Column:
+        enough = F.lit(False)
+        for _, words in notices:
+            held = F.size(F.array_intersect(seen, F.array(*map(F.lit, words))))
+            enough |= held >= math.ceil(contained * len(words))
+        return enough
+
     def read(lines: Column) -> Column:
         def facts(words: Column) -> Column:
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 F.concat(*[_phrase_starts(words, p, label) for p, label in PHRASES.items()]).alias("base"),
                 F.array_intersect(vocabulary, words).alias("seen"))
-        blocks = F.filter(F.transform(lines, lambda line: F.array_intersect(line, vocabulary)),
-                          lambda block: F.size(block) >= fewest)
+        def blocks(facts: Column) -> Column:
+            # Only a text that holds enough of a notice somewhere can have it in a line or around a break.
+            found = F.when(may_hold_notice(facts["seen"]), F.concat(lines, around_breaks(lines))).otherwise(
+                F.array().cast("array<array<string>>"))
+            found = F.filter(F.transform(found, lambda line: F.array_intersect(line, vocabulary)),
+                             lambda block: F.size(block) >= fewest)
+            return F.struct(facts.alias("facts"), F.array_distinct(found).alias("blocks"))
         # One-element arrays bind a value that several expressions use.
-        return F.struct(F.transform(F.array(F.flatten(lines)), facts)[0].alias("facts"), blocks.alias("blocks"))
+        return F.transform(F.transform(F.array(F.flatten(lines)), facts), blocks)[0]
 
     scanned = documents.select("doc_id", F.transform(F.array(lines), read)[0].alias("read"))
     scanned = staged(scanned.select("doc_id", F.monotonically_increasing_id().alias("row"), "read.facts.*",

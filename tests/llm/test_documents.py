@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import string
+import textwrap
 
 import numpy as np
 import pytest
@@ -115,6 +116,17 @@ def test_license_phrases_and_notices(spark):
     assert {r.doc_id: r.labels for r in rows} == {0: "mit", 1: "cc", 2: "", 3: "mit", 4: "gpl", 5: ""}
 
 
+@pytest.mark.parametrize("width", [20, 50, 78])
+def test_license_notices_wrapped_over_lines(spark, width):
+    notice = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+              "that the following conditions are met:")
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(notice, width))
+    far = "Redistribution and use in source and binary" + "\nword" * 60 + "\nforms with or without modification"
+    texts = [(1, f"/*\n * Copyright\n{wrapped}\n */\n" + "x = 1\n" * 50), (2, far)]
+    rows = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {1: "bsd", 2: ""}
+
+
 def test_fingerprints_follow_resemblance(spark, documents, texts):
     named = sorted(((i, t or "") for i, t in texts if i is not None), reverse=True)
     rows = {r.doc_id: r for r in fingerprint_edits(documents.where("doc_id is not null")).collect()}
