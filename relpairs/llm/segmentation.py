@@ -1,6 +1,7 @@
 """The N best segmentations of texts into the pieces of a SentencePiece vocabulary.
 
-No piece goes on beyond a space, so a text's lattice falls into one lattice per word.
+Texts are cut into words where no piece of the vocabulary can cross, so a text's lattice
+falls into one lattice per word.
 A forward Viterbi pass runs over all new words of a batch at once and gives the best
 and second-best score of each.  The N best segmentations of a text differ from the
 best one only in the N - 1 words whose two scores lie closest.  For these words, an A*
@@ -12,8 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,23 @@ REMEMBERED = 400_000
 # A character without a piece costs this much for each of its bytes.
 BYTE_SCORE = -25.0
 
-_WORD = re.compile(r" ?[^ \t\r\n]+|[ \t\r\n]")
+_GAPS = " \t\r\n"
 _BASE = np.uint64(0xD6E8FEB86659FD95)
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the words of a text: cuts lie beside white space, where no piece has these neighbours."""
+    joined = {(a if a in _GAPS else "", b if b in _GAPS else "")
+              for piece in pieces if any(c in _GAPS for c in piece) for a, b in pairwise(piece)}
+    further = []
+    for char in ("", *_GAPS):
+        before = "".join(a for a in _GAPS if (a, char) in joined)
+        behind = [f"(?<=[{before}])"] * bool(before) + [f"(?<=[^{_GAPS}])"] * (("", char) in joined and char != "")
+        if behind:
+            further.append(f"(?:{'|'.join(behind)}){f'[{char}]' if char else f'[^{_GAPS}]++'}")
+    return re.compile(f"(?:[^{_GAPS}]++|[{_GAPS}])" + (f"(?:{'|'.join(further)})*+" if further else ""))
+
+
 class Pieces:
     """A vocabulary with additive scores.
 
@@ -48,12 +63,13 @@ class Pieces:
         self.names = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(n[3:5], 16): i for i, n in enumerate(self.names) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        usable = [i for i, n in enumerate(self.names) if "▁" not in n[1:] and not (
+        usable = [i for i, n in enumerate(self.names) if not (
             model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         raw = np.array([model.get_score(i) for i in usable])
         if np.all(raw == np.round(raw)):
             raw = -np.log(1 - raw) - np.log(np.sum(1 / (1 - raw)))
         self.scores = {self.names[i].replace("▁", " "): (float(s), i) for i, s in zip(usable, raw, strict=True)}
+        self.word = word_pattern(self.scores)
         self.longest = max(map(len, self.scores))
         hashes = np.array([self._hash(name) for name in self.scores], np.uint64)
         order = np.argsort(hashes)
@@ -212,7 +228,7 @@ def segment(documents: DataFrame, n: int = BEST, model_file: str | None = None)
         pieces = load_pieces(path)
         number: dict[str, int] = {}
         for batch in chunks(batches, "text"):
-            texts = [_WORD.findall(" " + t) if t else [] for t in pc.fill_null(batch.column("text"), "").to_pylist()]
+            texts = [pieces.word.findall(" " + t) if t else [] for t in pc.fill_null(batch.column("text"), "").to_pylist()]
             new = list({w for words in texts for w in words} - number.keys())
             if not number or len(number) + len(new) > REMEMBERED:
                 new = list({w for words in texts for w in words})

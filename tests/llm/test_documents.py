@@ -165,6 +165,22 @@ def test_segmentation_is_lossless_and_best(documents, texts):
             assert [row.score, *(o.score for o in row.others)] == pytest.approx(want)
 
 
+def test_segmentation_uses_pieces_of_spaces_and_carriage_returns(spark):
+    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["if x:\r\n        y();\r\n", "a    b", "\r\r\n \r", "\t  \t", "   ", "x" + " " * 40 + "y  "]
+    for row in segment(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = " " + texts[row.doc_id]
+        best = [[0.0]]  # the four best scores up to each place of the whole text
+        for end in range(1, len(text) + 1):
+            offers = []
+            for start in range(max(0, end - pieces.longest), end):
+                score = pieces.scores.get(text[start:end], (BYTE_SCORE,) if start == end - 1 else None)
+                offers += [score[0] + rest for rest in best[start]] if score else []
+            best.append(sorted(offers, reverse=True)[:4])
+        assert pieces.decode(row.ids) == texts[row.doc_id]
+        assert [row.score, *(o.score for o in row.others)] == pytest.approx(best[-1])
+
+
 def test_quality_keeps_what_resembles_the_trusted(spark):
     good = [(i, " ".join(f"the word{i * k % 50} is" for k in range(1, 30))) for i in range(200)]
     bad = [(1000 + i, " ".join(f"$$ junk{i * k % 50} %%" for k in range(1, 30))) for i in range(50)]
