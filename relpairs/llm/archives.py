@@ -152,7 +152,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest``, ``payload_bytes`` and ``payload``; for revisits the size is that
     of the page they refer to.  Bytes that belong to no record are passed over.
     """
-    lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
+    # Files named *.gz come as they are, in one range each; Spark would unpack them and hide where members start.
+    plain = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+             # The second name is the one in Hadoop's shaded client.
+             "io.compress.passthrough.extension": ".gz",
+             "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz"}
+    lines = spark.read.options(**plain).option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
     lines = lines.select(F.col("value").cast("binary"), "_metadata.file_path", "_metadata.file_block_start")
 
     def written(records: Iterator[dict], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 
 from relpairs.llm.archives import MAGIC, archived_pages, read_archives, warc_record
 from relpairs.llm.main_text import extract_main_text, main_text
@@ -26,14 +27,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[page_id] == (len(data), digest, *kind)
 
 
-def test_reader_finds_records_across_ranges(spark, tmp_path):
+@pytest.mark.parametrize("name", ["a.warc.gz-members", "a.warc.gz"])
+def test_reader_finds_records_across_ranges(spark, tmp_path, name):
     # Stored without compression, so the first bytes of a member also stand inside members.
     bodies = [bytes([i]) * 500 + MAGIC * (i % 3) + b"end" for i in range(60)]
     data = b""
     for i, body in enumerate(bodies):
         packer = zlib.compressobj(0, zlib.DEFLATED, 31)
         data += packer.compress(warc_record(i, "u", body, "x", None, "d")) + packer.flush()
-    (tmp_path / "a.warc.gz-members").write_bytes(data)
+    (tmp_path / name).write_bytes(data)
     before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "3700")
