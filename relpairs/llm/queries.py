@@ -13,7 +13,7 @@ from relpairs.llm.main_text import extract_main_text
 from relpairs.llm.near_duplicates import near_duplicates
 from relpairs.llm.packing import pack
 from relpairs.llm.quality import resample
-from relpairs.llm.segmentation import segment
+from relpairs.llm.segmentation import decode, segment
 from relpairs.llm.vector_search import top_k, whole_vectors
 from relpairs.sources.workspace import fresh_dir
 
@@ -78,5 +78,6 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best segmentations of every document."""
-    return segment(_table(spark, data_dir, "documents"))
+    """The four best segmentations of every document, and whether decoding the best gives its text back."""
+    decoded = decode(segment(_table(spark, data_dir, "documents")))
+    return decoded.withColumn("restored", F.xxhash64("text") == F.col("text_hash")).drop("text", "text_hash")

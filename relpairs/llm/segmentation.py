@@ -62,7 +62,8 @@ class Pieces:
         size = model.get_piece_size()
         self.names = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(n[3:5], 16): i for i, n in enumerate(self.names) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spelling = pa.array([byte_of.get(i, n.replace("▁", " ").encode()) for i, n in enumerate(self.names)])
         usable = [i for i, n in enumerate(self.names) if not (
             model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         raw = np.array([model.get_score(i) for i in usable])
@@ -172,9 +173,18 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for, without the space put before it."""
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else
-                 self.names[i].replace("▁", " ").encode() for i in ids]
-        return b"".join(parts)[1:].decode()
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of a column of ids; null stays null."""
+        parts = self.spelling.take(ids.flatten())
+        _, edges, data = parts.buffers()
+        # The bytes of the pieces already stand in a row, so a text only needs its own edges.
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        edges = np.frombuffer(edges, np.int32)[:len(parts) + 1] if len(parts) else np.zeros(1, np.int32)
+        edges = edges[np.concatenate([[0], np.cumsum(sizes)])]
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), data or pa.py_buffer(b"")])
+        return pc.if_else(ids.is_null(), None, pc.utf8_slice_codeunits(joined.cast(pa.string()), 1))
 
 
 @lru_cache(maxsize=2)
@@ -207,14 +217,28 @@ def _alternatives(pieces: Pieces, words: list[str], places: list[int], starts: n
 
 _CHANGE = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _SCHEMA = pa.schema([
-    ("doc_id", pa.int64()), ("score", pa.float64()), ("ids", pa.list_(pa.int32())),
+    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("score", pa.float64()), ("ids", pa.list_(pa.int32())),
     ("others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))])))])
 
 
+def _model_path(model_file: str | None) -> str:
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def decode(segmented: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``text``, which the ``ids`` of each row stand for; null ids give null."""
+    path = _model_path(model_file)
+
+    @F.arrow_udf("string")
+    def texts(ids: pa.Array) -> pa.Array:
+        return load_pieces(path).decode_all(ids)
+    return segmented.withColumn("text", texts("ids"))
+
+
 def segment(documents: DataFrame, n: int = BEST, model_file: str | None = None) -> DataFrame:
     """The ``n`` best segmentations of every row of ``documents`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``score``, ``ids`` (the best segmentation) and ``others``, the next
+    Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text, null counting as empty), ``score``, ``ids`` (the best segmentation) and ``others``, the next
     ones in order: each has its ``score`` and the ``changes`` that turn the best one into
     it, as replacements of ``length`` ids from ``start``.  Null and empty texts have no
     ids and score 0.  Decoding any segmentation gives the whole text back.
@@ -222,7 +246,7 @@ def segment(documents: DataFrame, n: int = BEST, model_file: str | None = None)
     ``model_file`` is a SentencePiece model with byte pieces; by default
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = _model_path(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(path)
@@ -252,10 +276,11 @@ def segment(documents: DataFrame, n: int = BEST, model_file: str | None = None)
                 rows.append((total, others))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array([r[0] for r in rows], pa.float64()),
+                batch.column("doc_id"), batch.column("text_hash"), pa.array([r[0] for r in rows], pa.float64()),
                 pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)),
                 pa.array([r[1] for r in rows], _SCHEMA.field("others").type)], schema=_SCHEMA)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, score double, ids array<int>, "
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash, "text").mapInArrow(
+        run, "doc_id long, text_hash long, score double, ids array<int>, "
              "others array<struct<score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>")

@@ -18,7 +18,8 @@ from relpairs.llm.licenses import PHRASES, scan_licenses
 from relpairs.llm.near_duplicates import near_duplicates
 from relpairs.llm.packing import CAPACITY, pack, plan_patterns
 from relpairs.llm.quality import resample
-from relpairs.llm.segmentation import BYTE_SCORE, load_pieces, segment
+from relpairs.llm.queries import segmentation_job
+from relpairs.llm.segmentation import BYTE_SCORE, decode, load_pieces, segment
 from relpairs.llm.selection import kth_largest
 from relpairs.llm.textarrays import BLOCK, span_hashes
 
@@ -181,6 +182,12 @@ def test_segmentation_uses_pieces_of_spaces_and_carriage_returns(spark):
         assert [row.score, *(o.score for o in row.others)] == pytest.approx(best[-1])
 
 
+def test_decoding_a_table_gives_the_texts_back(spark, documents, texts, small_dir):
+    rows = decode(segment(documents)).select("doc_id", "text").collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in texts}
+    assert segmentation_job(spark, small_dir).where("restored is distinct from true").count() == 0
+
+
 def test_quality_keeps_what_resembles_the_trusted(spark):
     good = [(i, " ".join(f"the word{i * k % 50} is" for k in range(1, 30))) for i in range(200)]
     bad = [(1000 + i, " ".join(f"$$ junk{i * k % 50} %%" for k in range(1, 30))) for i in range(50)]
