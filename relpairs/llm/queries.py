@@ -9,6 +9,7 @@ from relpairs.llm.archives import archived_pages
 from relpairs.llm.fingerprints import fingerprint_edits
 from relpairs.llm.language import identify_languages, learn_languages
 from relpairs.llm.licenses import scan_licenses
+from relpairs.llm.likelihood import text_likelihood
 from relpairs.llm.main_text import extract_main_text
 from relpairs.llm.near_duplicates import near_duplicates
 from relpairs.llm.packing import pack
@@ -81,3 +82,11 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document, and whether decoding the best gives its text back."""
     decoded = decode(segment(_table(spark, data_dir, "documents")))
     return decoded.withColumn("restored", F.xxhash64("text") == F.col("text_hash")).drop("text", "text_hash")
+
+
+def likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model learned from six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = text_likelihood(documents.select("doc_id", "text", (~held_out).alias("learned")))
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")

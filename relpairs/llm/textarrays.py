@@ -51,7 +51,13 @@ def map_texts(column: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes as one array and the n + 1 offsets of its rows; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return binary_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def binary_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a column of texts or byte strings without nulls."""
+    if not pa.types.is_large_string(column.type):
+        column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:][:len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
