@@ -24,6 +24,8 @@ from relpairs.operators.features import NUM_FEATURES, explode_sparse
 # gradient per optimiser step, so tiny partitions cost more in aggregation than
 # they save in compute; above this size, inputs spread over every core.
 MIN_ROWS_PER_PARTITION = 12_000
+# Most rows of a partition, however few cores the session has when training starts.
+MAX_ROWS_PER_PARTITION = 200_000
 
 
 class OneClassError(ValueError):
@@ -49,26 +51,13 @@ def as_training(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.withColumn(label_col, F.col(label_col).cast("double"))
 
 
-def cast_label(df: DataFrame, dtype: str = "double", label_col: str = "label") -> DataFrame:
-    """Cast the label, to double for MLlib training or to int for reports."""
-    return df.withColumn(label_col, F.col(label_col).cast(dtype))
-
-
-def predict(model, rows: DataFrame) -> DataFrame:
-    """Score rows: adds ``raw_1`` (raw class-1 score), ``prediction`` and, where the
-    model defines it, ``probability`` (of class 1), keeping the input columns."""
-    out = model.transform(rows).withColumn("raw_1", class1("rawPrediction"))
-    if "probability" in out.columns:
-        out = out.withColumn("probability", class1("probability"))
-    return out
-
-
 def sized_for_training(df: DataFrame, rows: int,
                        min_rows_per_partition: int = MIN_ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce (without a shuffle) to one partition per core, but to fewer when
-    that would leave under ``min_rows_per_partition`` rows in a partition."""
+    """Coalesce (without a shuffle) to one partition per core, but to fewer when that would
+    leave under ``min_rows_per_partition`` rows in a partition, and to more when it would
+    leave over MAX_ROWS_PER_PARTITION: a cluster may gain executors later."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(cores, math.ceil(rows / min_rows_per_partition)))
+    wanted = max(1, min(cores, math.ceil(rows / min_rows_per_partition)), math.ceil(rows / MAX_ROWS_PER_PARTITION))
     if df.rdd.getNumPartitions() > wanted:
         return df.coalesce(wanted)
     return df
@@ -101,17 +90,30 @@ def fit_compact(estimator, train: DataFrame, features_col: str = "features",
     IDF); without it they are found with one pass over the rows.  The returned
     model (slicer + classifier) scores full-width vectors.
     """
-    if indices is None:
-        indices = active_buckets(train, features_col)
-    if not indices:
-        return PipelineModel(stages=[estimator.fit(train)])
-    slicer = VectorSlicer(inputCol=features_col, outputCol="compact_features", indices=indices)
-    compact = slicer.transform(train).persist()
+    slicer, compact = compact_input(train, features_col, indices)
     try:
-        model = estimator.copy().setFeaturesCol("compact_features").fit(compact)
+        return fit_sliced(estimator, slicer, compact)
     finally:
         compact.unpersist()
-    return PipelineModel(stages=[slicer, model])
+
+
+def compact_input(train: DataFrame, features_col: str = "features",
+                  indices: list[int] | None = None) -> tuple[VectorSlicer | None, DataFrame]:
+    """A slicer to the active columns and the sliced rows, cached and counted.
+
+    Without any active column the rows stay as they are and the slicer is None.
+    """
+    slicer = active_slicer(train, features_col, indices)
+    compact = (train if slicer is None else slicer.transform(train).drop(features_col)).persist()
+    compact.count()
+    return slicer, compact
+
+
+def fit_sliced(estimator, slicer: VectorSlicer | None, compact: DataFrame) -> PipelineModel:
+    """Fit on rows from :func:`compact_input`; the model takes full-width vectors."""
+    if slicer is None:
+        return PipelineModel(stages=[estimator.fit(compact)])
+    return PipelineModel(stages=[slicer, estimator.copy().setFeaturesCol("compact_features").fit(compact)])
 
 
 def logistic_regression(max_iter: int = 30, reg: float = 0.1, elastic_net: float = 0.0,
@@ -181,9 +183,19 @@ def naive_bayes_parameters(train_rows: DataFrame, train_weights: DataFrame,
     )
 
 
-def active_slicer(rows: DataFrame, features_col: str = "features") -> VectorSlicer | None:
-    """A slicer keeping the feature columns that are non-zero in ``rows`` (None if none)."""
-    indices = active_buckets(rows, features_col)
+def active_slicer(rows: DataFrame, features_col: str = "features",
+                  indices: list[int] | None = None) -> VectorSlicer | None:
+    """A slicer keeping ``indices``, by default the feature columns that are non-zero in ``rows`` (None if none)."""
+    if indices is None:
+        indices = active_buckets(rows, features_col)
     if not indices:
         return None
     return VectorSlicer(inputCol=features_col, outputCol="compact_features", indices=indices)
+
+
+def bucket_coefficients(model: PipelineModel) -> list[tuple[int, float]]:
+    """The weight of each feature column that a saved linear model uses (at most its width)."""
+    *slicers, classifier = model.stages
+    weights = classifier.coefficients.toArray().tolist()
+    indices = slicers[0].getIndices() if slicers else range(len(weights))
+    return list(zip(indices, weights, strict=True))

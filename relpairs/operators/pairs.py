@@ -100,11 +100,6 @@ def attach_text(pairs: DataFrame, chosen_queries: DataFrame, passages: DataFrame
     )
 
 
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of one key column (judged passages, positive queries...)."""
-    return df.where(F.col(key).isNotNull()).select(key).distinct()
-
-
 def finalize_pairs(df: DataFrame) -> DataFrame:
     """Drop rows without text or label and keep one row per (qid, docid).
 

@@ -293,3 +293,15 @@ def passage_fanout(qrels: DataFrame) -> DataFrame:
     per_passage = qrels.where(F.col("docid").isNotNull() & F.col("qid").isNotNull()).groupBy(
         "docid").agg(F.countDistinct("qid").alias("queries"))
     return per_passage.groupBy("queries").agg(F.count(F.lit(1)).alias("passages"))
+
+
+def label_noise(qrels: DataFrame) -> DataFrame:
+    """Per judged query its pairs, those whose repeated grades disagree, and their share.
+
+    Only complete judgments with a grade from 0 to 3 count; exact repeats change nothing.
+    """
+    graded = F.col("qid").isNotNull() & F.col("docid").isNotNull() & F.col("relevance").between(0, 3)
+    pairs = qrels.where(graded).groupBy("qid", "docid").agg(
+        (F.min("relevance") < F.max("relevance")).cast("long").alias("_differs"))
+    return pairs.groupBy("qid").agg(F.count(F.lit(1)).alias("pairs"), F.sum("_differs").alias("disagreeing_pairs")).select(
+        "qid", "pairs", "disagreeing_pairs", (F.col("disagreeing_pairs") / F.col("pairs")).alias("share"))

@@ -202,6 +202,17 @@ def subset_by_queries(dataset: DataFrame, n: int) -> DataFrame:
     return dataset.join(chosen, "qid", "left_semi")
 
 
+def hard_negatives(judgments: DataFrame, positives: DataFrame) -> DataFrame:
+    """Pairs judged not relevant for a query that also has a positive, labelled 0.
+
+    A pair counts when some judgment of it is 0 and none is above; so no pair is
+    both positive and negative, however often assessors disagreed.
+    """
+    graded = judgments.where(F.col("docid").isNotNull()).groupBy("qid", "docid").agg(F.max("relevance").alias("_top"))
+    return graded.where(F.col("_top") == 0).join(
+        positives.select("qid").distinct(), "qid", "left_semi").select("qid", "docid", F.lit(0).alias("label"))
+
+
 def random_top_k(candidates: DataFrame, k: int = 1, seed: int = DEFAULT_SEED, salt: str = "neg",
                  group: str = "qid", item: str = "docid") -> DataFrame:
     """Keep ``k`` candidates per group, chosen by the keyed draw ``u(salt, group, item)``.

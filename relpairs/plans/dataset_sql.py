@@ -140,3 +140,15 @@ REFRESHED_PAIR_DATASET_SQL = PAIR_DATASET_SQL.replace(
                  FROM qrel_updates) WHERE rn = 1) w
       ON b.qid = w.qid AND b.docid = w.docid)
   WHERE relevance IS NOT NULL),""", 1).replace("FROM qrels\n  WHERE qid IN", "FROM merged_qrels\n  WHERE qid IN", 1)
+
+HARD_NEGATIVE_PAIRS_SQL = _with(f"""SELECT * FROM (
+  SELECT l.qid, l.docid, c.query, t.passage, concat_ws(' [SEP] ', c.query, t.passage) AS text, l.label,
+         l.label = 0 AND row_number() OVER (PARTITION BY l.qid, l.label ORDER BY {_u('hard', 'l.qid', 'l.docid')}, l.docid) = 1
+           AS drawn
+  FROM (
+    SELECT qid, docid, label FROM positives
+    UNION ALL
+    SELECT qid, docid, 0 FROM judgments WHERE qid IN (SELECT qid FROM positives) AND docid IS NOT NULL
+    GROUP BY qid, docid HAVING max(relevance) = 0
+  ) l JOIN texts t ON l.docid = t.docid JOIN clean_queries c ON l.qid = c.qid
+)""")

@@ -153,16 +153,17 @@ def tuning_summary(lr: SearchResult, svc: SearchResult) -> DataFrame:
     return best(lr, "logistic_regression", True).unionByName(best(svc, "linear_svc", False))
 
 
-def fit_text_classifier(train: DataFrame, max_iter: int = 20, reg: float = 0.1) -> PipelineModel:
+def fit_text_classifier(train: DataFrame, max_iter: int = 20, reg: float = 0.1,
+                        num_features: int = X.NUM_FEATURES, min_doc_freq: int = X.MIN_DOC_FREQ) -> PipelineModel:
     """Fit tokens, stop words, hashing, IDF and logistic regression on training text only.
 
     The logistic regression trains on the feature columns active in the
     training rows; the returned pipeline maps raw text to predictions.
     """
-    hashed = X.hashing_stages().transform(train).select("label", "tf").persist()
+    hashed = X.hashing_stages(num_features).transform(train).select("label", "tf").persist()
     featured = None
     try:
-        text_model = X.fit_idf_on_counts(hashed)
+        text_model = X.fit_idf_on_counts(hashed, num_features=num_features, min_doc_freq=min_doc_freq)
         idf_model = text_model.stages[-1]
         featured = idf_model.transform(hashed).select("label", "features").persist()
         # IDF was fitted on these rows: its non-zero buckets are exactly the active columns.

@@ -131,9 +131,6 @@ def validate_qrels_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _checked(spark, checked, out, ["qid", "unused", "docid", "relevance", "reason"])
 
 
-
-
-
 def most_judged_queries_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Top queries by judgment rows, with their share of all rows."""
     return Q.most_judged_queries(read_table(spark, data_dir, "qrels"), n)
@@ -142,3 +139,8 @@ def most_judged_queries_job(spark: SparkSession, data_dir: str, n: int = 20) ->
 def passage_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the number of distinct queries judging each passage."""
     return Q.passage_fanout(read_table(spark, data_dir, "qrels"))
+
+
+def label_noise_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disagreement between repeated judgments, per query."""
+    return Q.label_noise(read_table(spark, data_dir, "qrels"))

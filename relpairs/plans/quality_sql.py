@@ -139,3 +139,13 @@ SELECT queries, count(*)::BIGINT AS passages FROM (
   SELECT docid, count(DISTINCT qid)::BIGINT AS queries FROM qrels
   WHERE docid IS NOT NULL AND qid IS NOT NULL GROUP BY docid)
 GROUP BY queries"""
+
+LABEL_NOISE_SQL = """
+WITH pairs AS (
+  SELECT qid, docid, count(DISTINCT relevance) > 1 AS differs FROM qrels
+  WHERE qid IS NOT NULL AND docid IS NOT NULL AND relevance BETWEEN 0 AND 3
+  GROUP BY qid, docid
+)
+SELECT qid, count(*)::BIGINT AS pairs, count(*) FILTER (differs)::BIGINT AS disagreeing_pairs,
+       count(*) FILTER (differs) / count(*) AS share
+FROM pairs GROUP BY qid"""

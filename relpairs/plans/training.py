@@ -50,13 +50,6 @@ def training_input(table: DataFrame) -> DataFrame:
     return rows
 
 
-def fit(name: str, estimator, train: DataFrame, indices: list[int] | None = None):
-    """Fit one classifier; linear models train on their active feature columns."""
-    if name in COMPACT_MODELS:
-        return M.fit_compact(estimator, train, indices=indices)
-    return estimator.fit(train)
-
-
 def scored(model, rows: DataFrame) -> DataFrame:
     """``qid, docid, label, raw_0, raw_1, prediction`` (+ ``probability`` when defined)."""
     out = model.transform(rows)
@@ -80,15 +73,15 @@ class TrainedModel:
     predictions: DataFrame  # cached scored test rows
 
 
-def fit_and_score(name: str, estimator, train: DataFrame, test: DataFrame,
-                  indices: list[int] | None = None) -> TrainedModel:
+def fit_and_score(name: str, estimator, train: DataFrame, test: DataFrame, sliced=None) -> TrainedModel:
     """Fit on materialised training rows, then score (and cache) every test row.
 
-    ``train_time_s`` covers the fit only; ``infer_time_s`` covers scoring and
-    materialising all test predictions.
+    Linear models train on their active feature columns: ``sliced`` is what
+    ``compact_input`` gives for the training rows.  ``train_time_s`` covers the fit only;
+    ``infer_time_s`` covers scoring and materialising all test predictions.
     """
     start = time.perf_counter()
-    model = fit(name, estimator, train, indices)
+    model = estimator.fit(train) if sliced is None else M.fit_sliced(estimator, *sliced)
     fitted = time.perf_counter()
     predictions = scored(model, test).persist()
     predictions.count()
@@ -96,18 +89,19 @@ def fit_and_score(name: str, estimator, train: DataFrame, test: DataFrame,
     return TrainedModel(name, model, fitted - start, done - fitted, predictions)
 
 
+def quality_row(predictions: DataFrame) -> DataFrame:
+    """One row: accuracy, weighted F1/precision/recall and exact ROC area of scored rows."""
+    auc = MET.roc_auc(predictions, score_col="raw_1")
+    return MET.weighted_metrics(predictions).select(
+        "accuracy", "f1", "precision_w", "recall_w", auc.scalar().alias("roc_auc"))
+
+
 def metrics_row(trained: TrainedModel) -> DataFrame:
-    """One metrics row: accuracy, weighted F1/precision/recall and exact ROC area."""
-    pred = trained.predictions
-    weighted = MET.weighted_metrics(pred)
-    auc = MET.roc_auc(pred, score_col="raw_1")
-    return weighted.select(
+    """One metrics row: the model, its times and its quality."""
+    return quality_row(trained.predictions).select(
         F.lit(trained.name).alias("model"),
         F.lit(trained.train_time_s).alias("train_time_s"),
-        F.lit(trained.infer_time_s).alias("infer_time_s"),
-        "accuracy", "f1", "precision_w", "recall_w",
-        auc.scalar().alias("roc_auc"),
-    )
+        F.lit(trained.infer_time_s).alias("infer_time_s"), "*")
 
 
 def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedModel], list[DataFrame]]:
@@ -117,8 +111,9 @@ def train_models(features: FeatureSet, names=MODEL_NAMES) -> tuple[list[TrainedM
     all_estimators = estimators()
     # The IDF here may be fitted on more rows than the training side, so its
     # non-zero buckets overstate the active columns; one pass finds them exactly.
-    trained = [fit_and_score(n, all_estimators[n], train, test) for n in names]
-    return trained, [train, test]
+    sliced = M.compact_input(train) if COMPACT_MODELS & set(names) else None
+    trained = [fit_and_score(n, all_estimators[n], train, test, sliced if n in COMPACT_MODELS else None) for n in names]
+    return trained, [train, test, *([sliced[1]] if sliced else [])]
 
 
 def _release(trained: list[TrainedModel], inputs: list[DataFrame]) -> None:
@@ -285,7 +280,9 @@ def sampled_logistic_baseline_job(spark: SparkSession, data_dir: str, out_dir: s
         train.count()
         test.count()
         estimator = M.logistic_regression(max_iter=200, reg=1.0 / train_rows, standardization=False)
-        trained = fit_and_score("logistic_regression", estimator, train, test)
+        sliced = M.compact_input(train)
+        trained = fit_and_score("logistic_regression", estimator, train, test, sliced)
+        sliced[1].unpersist()
         pred = trained.predictions
         counts = MET.binary_counts(pred)
         cls = MET.positive_class_from_counts(counts)

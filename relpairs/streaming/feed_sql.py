@@ -52,3 +52,25 @@ SELECT qid, docid, relevance FROM (
          CASE WHEN w.qid IS NOT NULL THEN w.relevance ELSE b.relevance END AS relevance
   FROM base b FULL JOIN winners w ON b.qid = w.qid AND b.docid = w.docid)
 WHERE relevance IS NOT NULL"""
+
+RELEVANCE_CHANGES_SQL = """
+WITH events AS (
+  SELECT *, max(judged_at) OVER (PARTITION BY qid, docid ORDER BY received_at, update_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT * FROM qrel_updates)
+),
+base AS (
+  SELECT qid, docid, max(relevance) AS relevance FROM qrels
+  WHERE qid IS NOT NULL AND docid IS NOT NULL AND relevance IS NOT NULL GROUP BY qid, docid
+),
+taken AS (
+  SELECT *, lag(relevance) OVER pair AS before, row_number() OVER pair AS place
+  FROM events WHERE newest IS NULL OR judged_at >= newest
+  WINDOW pair AS (PARTITION BY qid, docid ORDER BY received_at, update_id)
+),
+changes AS (
+  SELECT t.update_id, t.qid, t.docid, CASE WHEN place = 1 THEN b.relevance ELSE before END AS old_relevance,
+         t.relevance AS new_relevance, judged_at, received_at
+  FROM taken t LEFT JOIN base b ON t.qid = b.qid AND t.docid = b.docid
+)
+SELECT * FROM changes WHERE old_relevance IS DISTINCT FROM new_relevance"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from relpairs.functions.keyed import keyed_uniform, keyed_uniform_sql
 from relpairs.operators.metrics import roc_auc
+from relpairs.operators.numbering import numbered
 from relpairs.operators.ordering import dense_index, exclusive_prefix_sum
 from tests.helpers import brute_auc, keyed_u
 
@@ -61,3 +62,11 @@ def test_exact_auc_matches_brute_force_with_ties(spark):
 def test_auc_is_null_with_one_class(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "score double, label int")
     assert roc_auc(df).first()[0] is None
+
+
+def test_numbering_a_group_over_many_tasks(spark):
+    rows = [(1, None)] * 3 + [(2, i) for i in range(500)] + [(3, 7)]
+    df = spark.createDataFrame(rows, "g long, v long").repartition(7)
+    found = numbered(df, "g", ["v"]).collect()
+    assert sorted((r.g, r.place, r.v) for r in found if r.g == 2) == [(2, i, i) for i in range(500)]
+    assert sorted((r.g, r.place) for r in found if r.g != 2) == [(1, 0), (1, 1), (1, 2), (3, 0)]

@@ -57,3 +57,10 @@ def test_versioned_table_keeps_last_commit(spark, tmp_path):
                  keep=F.col("v").isNotNull())
     assert sorted(tuple(r) for r in table.read().collect()) == [("b", 2), ("c", 3)]
     assert sorted(tuple(r) for r in table.read(0).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_replaying_the_first_version_starts_from_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "k long, v long")
+    for _ in range(2):
+        table.upsert(spark.createDataFrame([(1, 5)], "k long, v long"), ["k"], 0)
+    assert [tuple(r) for r in table.read().collect()] == [(1, 5)]
