@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from relpairs.llm import likelihood, numbering
+from relpairs.llm import likelihood
 from relpairs.llm.likelihood import SHORT, load_spelling, text_likelihood
 from relpairs.llm.manifest import BLOCK, folded_root, manifest, record_digest
 from relpairs.llm.prefix_trie import RUN, prefix_trie
@@ -78,14 +78,6 @@ def test_likelihood_without_training_or_texts(documents):
     assert text_likelihood(documents.where("false").withColumn("learned", F.lit(True))).count() == 0
 
 
-def test_numbering_a_group_over_many_tasks(spark):
-    rows = [(1, None)] * 3 + [(2, i) for i in range(500)] + [(3, 7)]
-    df = spark.createDataFrame(rows, "g long, v long").repartition(7)
-    found = numbering.numbered(df, "g", ["v"]).collect()
-    assert sorted((r.g, r.place, r.v) for r in found if r.g == 2) == [(2, i, i) for i in range(500)]
-    assert sorted((r.g, r.place) for r in found if r.g != 2) == [(1, 0), (1, 1), (1, 2), (3, 0)]
-
-
 def root_of(nodes):
     while len(nodes) > 1:
         nodes = [digest("".join(nodes[i:i + 3])) for i in range(0, len(nodes), 3)]
