@@ -148,8 +148,10 @@ def _rare_meetings(nodes: DataFrame, width: int, percent: int) -> DataFrame:
 
     Every text's shingles are put in one order, rarest first.  The first shingle that
     two texts share leaves room for at most the shingles after it, so similar texts
-    share one early in both.  An edited copy starts with its own edits: it meets
-    those with the same edits, and not the whole group that it was copied from.
+    share one early in both.  The smaller text has to share more of its own than the
+    larger one, so it is looked up by fewer of its shingles.  An edited copy starts with
+    its own edits: it meets those with the same edits, and not the whole group that it was
+    copied from.  Texts made from one template meet only if they are about alike enough.
     """
     shingled = staged(nodes.select("node", "text").mapInArrow(
         _shingled(width), "node long, text_key long, size long, shingle long"), "near_duplicates")
@@ -162,8 +164,10 @@ def _rare_meetings(nodes: DataFrame, width: int, percent: int) -> DataFrame:
     owners = nodes.select("node", "component").distinct()
     early = staged(early.select("shingle", "node", "size", "room").join(owners, "node"), "near_duplicates")
     other = early.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "room")))
-    pairs = early.join(other, "shingle").where(
-        (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
+    # Of two equally long texts, the one with the smaller number counts as the smaller.
+    smaller = early.where(F.col("room") * (100 + percent) >= F.col("size") * (2 * percent))
+    pairs = smaller.join(other, "shingle").where(
+        (F.struct("size", "node") < F.struct("size_b", "node_b")) & (F.col("component") != F.col("component_b"))
         & (F.least("room", "room_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent))
     return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
 

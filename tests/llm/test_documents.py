@@ -15,7 +15,7 @@ from relpairs.llm.components import components
 from relpairs.llm.fingerprints import fingerprint_edits
 from relpairs.llm.language import identify_languages, learn_languages
 from relpairs.llm.licenses import PHRASES, scan_licenses
-from relpairs.llm.near_duplicates import near_duplicates
+from relpairs.llm.near_duplicates import _rare_meetings, near_duplicates
 from relpairs.llm.packing import CAPACITY, pack, plan_patterns
 from relpairs.llm.quality import resample
 from relpairs.llm.queries import segmentation_job
@@ -72,6 +72,19 @@ def test_near_duplicates_in_a_group_of_uneven_copies(spark):
     assert {row.doc_id: row.component_id for row in rows} == dict(enumerate(group))
 
 
+def test_texts_of_one_template_hardly_meet(spark):
+    # Made-up pages: 85 % of each comes from a template, so that two of them are 74 % alike; every tenth has a close copy.
+    template = [f"t{i}" for i in range(171)]
+    texts = [" ".join([*template, *(f"own{i}x{j}" for j in range(30))]) for i in range(200)]
+    texts += [f"{text} more" for text in texts[::10]]
+    nodes = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "node long, text string, component long")
+    met = {tuple(sorted(r)) for r in _rare_meetings(nodes, 2, 80).collect()}
+    sets = [shingles(text, 2) for text in texts]
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) == 20
+    assert similar <= met and len(met) < 100
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates(documents.where("false")).count() == 0
 
