@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relpairs.sources.staging import staged
 from relpairs.llm.textarrays import CHUNK_BYTES, chunks, map_texts, mix
+from relpairs.sources.staging import staged
 
 # A template token stands once on at least this share of a host's pages, and on three at least.
 SUPPORT, LEAST_PAGES = 0.5, 3
@@ -65,6 +65,8 @@ BLOCKS = {
     "html", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
     "tfoot", "th", "thead", "tr", "ul",
 }
+# Text that names what follows: articles of a host may well share it.
+HEADINGS = {"caption", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "summary", "th"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that enclose others; the rest (p, li, b ...) is often left open and bounds nothing.
 ENCLOSING = {"article", "aside", "body", "details", "dialog", "div", "fieldset", "figure", "footer", "form", "head",
@@ -105,7 +107,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 def _main_text(tokens: Iterable[tuple[str, str, str]], template: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's article, one a line.
 
-    Text of the ``template`` is left out, unless hardly any other is there.  With an article or main element, only what
+    Text of the ``template`` is left out, but for headings in an article, and unless hardly any other is there.  With an article or main element, only what
     stands in one counts.  If all articles stand in elements set
     apart, the longer of their text and the text outside counts.
     """
@@ -115,6 +117,7 @@ def _main_text(tokens: Iterable[tuple[str, str, str]], template: frozenset[int]
     part: list[str] = []
     own: list[str] = []
     apart, inside = False, 0  # 1 in an article within an element set apart, 2 in any other
+    heading = False
 
     def end_block() -> None:
         if part:
@@ -135,11 +138,12 @@ def _main_text(tokens: Iterable[tuple[str, str, str]], template: frozenset[int]
         if kind == "text":
             if not apart:
                 part.append(token)
-                if not template or _key(" ".join(token.split())) not in template:
+                if not template or heading and inside or _key(" ".join(token.split())) not in template:
                     own.append(token)
             continue
         if name in BLOCKS:
             end_block()
+            heading = kind == "open" and name in HEADINGS
         elif name == "br":
             part.append(" ")
             own.append(" ")
@@ -149,7 +153,7 @@ def _main_text(tokens: Iterable[tuple[str, str, str]], template: frozenset[int]
             open_.append((name, apart, inside))
             if name in ARTICLE and not inside:
                 apart, inside = False, 1 if apart else 2
-            elif name in APART or name not in ("html", "body", *ARTICLE) and _set_apart(token.partition(" ")[2]):
+            elif name in APART and not (name == "header" and inside) or name not in ("html", "body", *ARTICLE) and _set_apart(token.partition(" ")[2]):
                 apart = True
         elif kind == "close" and any(x[0] == name for x in open_):
             while True:

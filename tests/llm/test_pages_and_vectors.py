@@ -86,6 +86,16 @@ def test_main_text_leaves_out_what_a_host_repeats_inside_its_articles(spark):
         assert not any("rights" in line for line in lines) and "Share it" in lines
 
 
+def test_main_text_keeps_headings_that_articles_share(spark):
+    def page(i):
+        return (f"<header>Site</header><article><header><h1>Own {i}</h1></header><h2>Summary</h2><p>First {i}</p><h2>Details</h2>"
+                f"<p>Second {i}</p><p>Share this page</p><h2><a name=r>References</a></h2><p>Third {i}</p></article><h2>More</h2>")
+    frame = spark.createDataFrame([(i, "http://a.org/", page(i)) for i in range(8)], "page_id long, url string, html string")
+    for row in extract_main_text(frame).collect():
+        i = row.page_id
+        assert row.text.split("\n") == [f"Own {i}", "Summary", f"First {i}", "Details", f"Second {i}", "References", f"Third {i}"]
+
+
 def test_main_text_keeps_articles_that_a_host_has_in_many_copies(spark):
     copied = "<div>First copied line</div><div>Second copied line</div>"
     rows = [(i, "http://a.org/", copied) for i in range(6)]
