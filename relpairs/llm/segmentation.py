@@ -31,6 +31,8 @@ BEST = 4
 REMEMBERED = 400_000
 # A character without a piece costs this much for each of its bytes.
 BYTE_SCORE = -25.0
+# Words this many times longer than there are words of their length are taken one by one.
+LONG = 8
 
 _GAPS = " \t\r\n"
 _BASE = np.uint64(0xD6E8FEB86659FD95)
@@ -77,6 +79,9 @@ class Pieces:
         self.hashes = hashes[order]
         self.values = np.array([s for s, _ in self.scores.values()])[order]
         self.ids = np.array([i for _, i in self.scores.values()], np.int32)[order]
+        # The first bits of the pieces' hashes tell most other strings apart without a search.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
 
         self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
@@ -87,21 +92,53 @@ class Pieces:
             total = (total * int(_BASE) + ord(char) + 1) % (1 << 64)
         return total
 
-    def viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Best score, lead over the second-best and best ids of each word."""
+    def viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Best score and lead over the second-best of each word; all best ids, and each word's start and number there."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        best, lead, ids = np.zeros(len(words)), np.zeros(len(words)), [None] * len(words)
+        best, lead = np.zeros(len(words)), np.zeros(len(words))
+        starts, sizes, ids, total = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
         order = np.argsort(lengths, kind="stable")
         start = 0
         while start < len(order):  # words of equal length share their arrays
-            length = lengths[order[start]]
+            length = int(lengths[order[start]])
             stop = min(int(np.searchsorted(lengths[order], length, "right")), start + max(1, (1 << 20) // length))
             part = order[start:stop]
-            best[part], lead[part], found = self._viterbi([words[i] for i in part], int(length))
-            for i, own in zip(part.tolist(), found, strict=True):
-                ids[i] = own
             start = stop
-        return best, lead, ids
+            if length > LONG * len(part):  # steps over so few words do not pay
+                alone = [self._viterbi_alone(words[i]) for i in part.tolist()]
+                best[part], lead[part] = [x[0] for x in alone], [x[1] for x in alone]
+                found, own = np.concatenate([x[2] for x in alone]), np.array([len(x[2]) for x in alone])
+            else:
+                best[part], lead[part], found, own = self._viterbi([words[i] for i in part], length)
+            ids.append(found)
+            sizes[part] = own
+            starts[part] = total + np.cumsum(own) - own
+            total += len(found)
+        return best, lead, np.concatenate(ids), starts, sizes
+
+    def _viterbi_alone(self, word: str) -> tuple[float, float, np.ndarray]:
+        """The same for one word, piece by piece."""
+        first, second, back = [0.0], [-np.inf], [(0, 0)]
+        for end in range(1, len(word) + 1):
+            best, next_best, taken = -np.inf, -np.inf, (0, 0)
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                arc = self.scores.get(word[start:end])
+                if arc is None:
+                    if start < end - 1:
+                        continue
+                    arc = BYTE_SCORE * len(word[start].encode()), -1 - ord(word[start])
+                offer = first[start] + arc[0]
+                next_best = max(next_best, second[start] + arc[0], min(best, offer))
+                if offer > best:
+                    best, taken = offer, (start, arc[1])
+            first.append(best)
+            second.append(next_best)
+            back.append(taken)
+        ids, at = [], len(word)
+        while at:
+            at, piece = back[at]
+            ids.append(piece)
+        return first[-1], first[-1] - second[-1], np.array(self._spelled(ids[::-1]), np.int32)
 
     def _viterbi(self, words: list[str], length: int):
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, length)
@@ -110,26 +147,31 @@ class Pieces:
         second = np.full((length + 1, n), -np.inf)
         back = np.zeros((length + 1, n), np.int32)
         steps = np.zeros((length + 1, n), np.int32)
+        each = np.arange(n)
+        factors = np.ascontiguousarray(points.T).astype(np.uint64) + np.uint64(1)
         first[0] = 0
         for end in range(1, length + 1):
             char = points[:, end - 1]
             cost = BYTE_SCORE * (1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF))
             hashed, power = np.zeros(n, np.uint64), np.uint64(1)
             for size in range(1, min(end, self.longest) + 1):
-                hashed = hashed + (points[:, end - size].astype(np.uint64) + np.uint64(1)) * power
+                hashed = hashed + factors[end - size] * power
                 power = np.uint64(int(power) * int(_BASE) % (1 << 64))
-                place = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-                hit = self.hashes[place] == hashed
-                score, piece = np.where(hit, self.values[place], -np.inf), self.ids[place]
+                some = each if size == 1 else np.flatnonzero(self.maybe[hashed >> np.uint64(44)])
+                place = np.minimum(np.searchsorted(self.hashes, hashed[some]), len(self.hashes) - 1)
+                hit = self.hashes[place] == hashed[some]
                 if size == 1:  # bytes stand in for a character without a piece
-                    score, piece = np.where(hit, score, cost), np.where(hit, piece, -1)
-                offer, next_offer = first[end - size] + score, second[end - size] + score
-                better = offer > first[end]
-                second[end] = np.maximum(np.maximum(second[end], next_offer), np.where(better, first[end], offer))
-                first[end] = np.where(better, offer, first[end])
-                back[end] = np.where(better, piece, back[end])
-                steps[end] = np.where(better, size, steps[end])
-        each, at, columns = np.arange(n), np.full(n, length), []
+                    score, piece = np.where(hit, self.values[place], cost), np.where(hit, self.ids[place], -1)
+                else:
+                    some, place = some[hit], place[hit]
+                    score, piece = self.values[place], self.ids[place]
+                offer, next_offer, known = first[end - size, some] + score, second[end - size, some] + score, first[end, some]
+                better = offer > known
+                second[end, some] = np.maximum(np.maximum(second[end, some], next_offer), np.minimum(known, offer))
+                first[end, some] = np.maximum(known, offer)
+                back[end, some[better]] = piece[better]
+                steps[end, some[better]] = size
+        at, columns = np.full(n, length), []
         none = np.iinfo(np.int64).max
         while at.any():  # the word's start leads to itself, with 0 steps
             piece = np.where(back[at, each] < 0, -1 - points[each, at - 1].astype(np.int64), back[at, each])
@@ -137,10 +179,13 @@ class Pieces:
             at = at - steps[at, each]
         grid = np.array(columns[::-1]).T
         used = grid != none
-        found = np.split(grid[used].astype(np.int32), np.cumsum(used.sum(axis=1))[:-1])
-        for i in np.flatnonzero((grid < 0).any(axis=1)).tolist():
-            found[i] = np.array(self._spelled(found[i].tolist()), np.int32)
-        return first[length], first[length] - second[length], found
+        found, sizes = grid[used].astype(np.int32), used.sum(axis=1)
+        if (found < 0).any():
+            edges = np.cumsum(sizes)[:-1]
+            split = [np.array(self._spelled(own.tolist()), np.int32) if (own < 0).any() else own
+                     for own in np.split(found, edges)]
+            found, sizes = np.concatenate(split), np.array([len(own) for own in split])
+        return first[length], first[length] - second[length], found, sizes
 
     def _spelled(self, ids: list[int]) -> list[int]:
         return [j for i in ids for j in ([i] if i >= 0 else [self.bytes[b] for b in chr(-1 - i).encode()])]
@@ -257,19 +302,19 @@ def segment(documents: DataFrame, n: int = BEST, model_file: str | None = None)
             if not number or len(number) + len(new) > REMEMBERED:
                 new = list({w for words in texts for w in words})
                 number, best, lead = {}, np.empty(0), np.empty(0)
-                flat, edges = np.empty(0, np.int32), np.zeros(1, np.int64)
+                flat, begins, counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
             if new:
-                more_best, more_lead, more = pieces.viterbi(new)
+                more_best, more_lead, more, more_begins, more_counts = pieces.viterbi(new)
                 number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
                 best, lead = np.concatenate([best, more_best]), np.concatenate([lead, more_lead])
-                flat = np.concatenate([flat, *more])
-                edges = np.concatenate([edges, edges[-1] + np.cumsum([len(x) for x in more])])
+                begins, counts = np.concatenate([begins, more_begins + len(flat)]), np.concatenate([counts, more_counts])
+                flat = np.concatenate([flat, more])
             rows, ids = [], []
             for words in texts:
                 at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-                sizes = edges[at + 1] - edges[at]
+                sizes = counts[at]
                 starts = np.concatenate([[0], np.cumsum(sizes)])
-                ids.append(flat[np.repeat(edges[at] - starts[:-1], sizes) + np.arange(starts[-1])])
+                ids.append(flat[np.repeat(begins[at] - starts[:-1], sizes) + np.arange(starts[-1])])
                 total = float(best[at].sum())
                 close = np.argpartition(lead[at], n - 2)[:n - 1] if len(at) >= n > 1 else np.arange(len(at) * (n > 1))
                 others = _alternatives(pieces, words, close.tolist(), starts, ids[-1], total, n) if len(close) else []
