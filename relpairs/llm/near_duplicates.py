@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relpairs.llm.components import components
+from relpairs.llm.members import perhaps_in
 from relpairs.llm.textarrays import chunks, distinct_shingles, mix
 from relpairs.sources.staging import staged
 
@@ -209,7 +210,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     central = buckets.groupBy("node").agg(F.sum("met").alias("met"))
     buckets = staged(buckets.drop("met").join(central, "node"), "near_duplicates")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
-    sketches = staged(linked.select("doc_id", "sketch").join(wanted, "doc_id", "left_semi")
+    # Texts are long, so those of documents that meet no other are left out before the join.
+    perhaps = perhaps_in(wanted, "doc_id")
+    sketches = staged(linked.select("doc_id", "sketch").where(perhaps).join(wanted, "doc_id", "left_semi")
                       .withColumnRenamed("doc_id", "node"), "near_duplicates")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         return pairs.mapInArrow(_similar(width, percent), "a long, b long").distinct()
 
     # Ids repeat where rows do, hence one link per text that an id has.
-    bodies = staged(texts.join(wanted, "doc_id", "left_semi"), "near_duplicates")
+    bodies = staged(texts.where("doc_id is not null").where(perhaps).join(wanted, "doc_id", "left_semi"), "near_duplicates")
     rank = F.struct((-F.col("met")).alias("met"), F.col("node"))
     hubs = buckets.groupBy("key").agg(F.min(rank).alias("hub")).select("key", F.col("hub.node").alias("b"))
     found = staged(links(candidates(buckets.join(hubs, "key").select(F.col("node").alias("a"), "b"))), "near_duplicates")

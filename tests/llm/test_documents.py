@@ -15,6 +15,7 @@ from relpairs.llm.components import components
 from relpairs.llm.fingerprints import fingerprint_edits
 from relpairs.llm.language import identify_languages, learn_languages
 from relpairs.llm.licenses import PHRASES, scan_licenses
+from relpairs.llm.members import perhaps_in
 from relpairs.llm.near_duplicates import _rare_meetings, near_duplicates
 from relpairs.llm.packing import CAPACITY, pack, plan_patterns
 from relpairs.llm.quality import resample
@@ -85,6 +86,13 @@ def test_texts_of_one_template_hardly_meet(spark):
     assert similar <= met and len(met) < 100
 
 
+def test_member_filter_keeps_all_members_and_few_others(spark):
+    ids = spark.range(0, 20000, 10)
+    left = {r.id for r in spark.range(-50, 20000).where(perhaps_in(ids, "id")).collect()}
+    assert set(range(0, 20000, 10)) <= left and len(left) < 4000
+    assert spark.range(10).where(perhaps_in(ids.where("false"), "id")).count() == 0
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates(documents.where("false")).count() == 0
 
