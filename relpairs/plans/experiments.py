@@ -112,28 +112,33 @@ def _grid_table(spark: SparkSession, model: CrossValidatorModel, params: list[st
 
 
 def _search(features: FeatureSet, out_dir: str, name: str, classifier, grid_params,
-            columns: dict[str, str], parallelism: int) -> SearchResult:
+            columns: dict[str, str], parallelism: int, fraction: float, seed: int) -> SearchResult:
     spark = features.train.sparkSession
-    model, scorer, seconds = cross_validate(classifier, grid_params, tuning_rows(features.train),
-                                            parallelism=parallelism)
+    rows = tuning_rows(features.train, fraction, seed=seed)
+    model, scorer, seconds = cross_validate(classifier, grid_params, rows, parallelism=parallelism, seed=seed)
     save_model(model, f"{out_dir}/{name}_cv")
     save_model(scorer, f"{out_dir}/{name}_best")
     grid = _grid_table(spark, model, list(columns)).withColumnsRenamed(columns)
     return SearchResult(model, scorer, grid, seconds)
 
 
-def tune_logistic_regression(features: FeatureSet, out_dir: str, parallelism: int = 4) -> SearchResult:
-    """LR grid (reg_param x elastic_net) by 3-fold mean exact AUC; saves the search and best model."""
+def tune_logistic_regression(features: FeatureSet, out_dir: str, parallelism: int = 4,
+                             fraction: float = 0.5, seed: int = DEFAULT_SEED) -> SearchResult:
+    """LR grid (reg_param x elastic_net) by 3-fold mean exact AUC; saves the search and best model.
+
+    The search runs on a keyed sample of ``fraction`` of the training rows.
+    """
     return _search(features, out_dir, "logistic_regression",
                    M.logistic_regression(max_iter=TUNING_ITERATIONS),
                    [("regParam", LR_REG_PARAMS), ("elasticNetParam", LR_ELASTIC_NETS)],
-                   {"regParam": "reg_param", "elasticNetParam": "elastic_net"}, parallelism)
+                   {"regParam": "reg_param", "elasticNetParam": "elastic_net"}, parallelism, fraction, seed)
 
 
-def tune_linear_svc(features: FeatureSet, out_dir: str, parallelism: int = 4) -> SearchResult:
-    """Linear SVC grid (reg_param) by 3-fold mean exact AUC; saves the search and best model."""
+def tune_linear_svc(features: FeatureSet, out_dir: str, parallelism: int = 4,
+                    fraction: float = 0.5, seed: int = DEFAULT_SEED) -> SearchResult:
+    """Linear SVC grid (reg_param) by 3-fold mean exact AUC on a keyed sample; saves the search and best model."""
     return _search(features, out_dir, "linear_svc", M.linear_svc(max_iter=TUNING_ITERATIONS),
-                   [("regParam", SVC_REG_PARAMS)], {"regParam": "reg_param"}, parallelism)
+                   [("regParam", SVC_REG_PARAMS)], {"regParam": "reg_param"}, parallelism, fraction, seed)
 
 
 def tuning_summary(lr: SearchResult, svc: SearchResult) -> DataFrame:

@@ -31,20 +31,22 @@ class FeatureSet:
 
 
 def featurize(dataset: DataFrame, out_dir: str, ratio: float = 0.8, seed: int = DEFAULT_SEED,
-              idf_scope: str = "all") -> FeatureSet:
+              idf_scope: str = "all", num_features: int = X.NUM_FEATURES,
+              min_doc_freq: int = X.MIN_DOC_FREQ) -> FeatureSet:
     """Clean, featurise and split the pair dataset; write both splits and the model.
 
     ``idf_scope`` is "all" (document frequencies over every kept row) or
     "train" (training rows only).  The split is keyed on (qid, docid).  Text is
     tokenised and hashed once; the cached term counts feed both the IDF fit and
-    the written feature tables.
+    the written feature tables.  Words share ``num_features`` buckets, and buckets in
+    fewer than ``min_doc_freq`` rows weigh nothing.
     """
     spark = dataset.sparkSession
     rows = train_test_split(X.clean_text(dataset), ratio, seed)
-    hashed = X.hashing_stages().transform(rows).drop("tokens", "filtered").persist()
+    hashed = X.hashing_stages(num_features).transform(rows).drop("tokens", "filtered").persist()
     try:
         fit_filter = F.col("split") == "train" if idf_scope == "train" else None
-        model = X.fit_idf_on_counts(hashed, fit_filter)
+        model = X.fit_idf_on_counts(hashed, fit_filter, num_features, min_doc_freq)
         transformed = model.stages[-1].transform(hashed)
         write_features(transformed.select(*FEATURE_COLUMNS, "split"), f"{out_dir}/tables")
         save_model(model, f"{out_dir}/tfidf_model")

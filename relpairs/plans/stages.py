@@ -10,16 +10,19 @@ from scratch, replacing whatever partial output it left.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from relpairs.functions.keyed import DEFAULT_SEED
+from relpairs.operators import features as X
 from relpairs.operators.models import OneClassError
-from relpairs.plans.dataset import build_pairs, load_raw, write_pair_dataset
+from relpairs.plans.dataset import PairSettings, build_pairs, load_raw, write_pair_dataset
 from relpairs.plans.experiments import tune_linear_svc, tune_logistic_regression, tuning_summary
 from relpairs.plans.features import FeatureSet, featurize
 from relpairs.plans.quality import write_quality_reports
-from relpairs.plans.training import compare_models
+from relpairs.plans.training import MODEL_NAMES, compare_models
 from relpairs.sources.sinks import export_csv, read_features
 from relpairs.sources.tables import read_dataset
 from relpairs.sources.workspace import fresh_dir
@@ -28,8 +31,28 @@ STAGES = ("pairs", "features", "models", "tuning", "quality")
 MARKER_SCHEMA = "stage string, output_rows long"
 
 
-def _pairs(spark: SparkSession, data_dir: str, run_dir: str) -> int:
-    dataset = build_pairs(*load_raw(spark, data_dir), materialize_dir=f"{run_dir}/pairs/stages")
+@dataclass(frozen=True)
+class RunSettings:
+    """Parameters of a staged run; the defaults are the standard run.
+
+    ``seed`` drives the train/test split and the tuning sample; the negatives have their own in ``pairs``.
+    """
+
+    pairs: PairSettings = PairSettings()
+    train_ratio: float = 0.8
+    num_features: int = X.NUM_FEATURES
+    min_doc_freq: int = X.MIN_DOC_FREQ
+    classifiers: tuple[str, ...] = MODEL_NAMES
+    tuning_fraction: float = 0.5
+    seed: int = DEFAULT_SEED
+
+
+class OtherSettingsError(ValueError):
+    """A run folder was started with other settings."""
+
+
+def _pairs(spark: SparkSession, data_dir: str, run_dir: str, settings: RunSettings) -> int:
+    dataset = build_pairs(*load_raw(spark, data_dir), settings.pairs, materialize_dir=f"{run_dir}/pairs/stages")
     written = write_pair_dataset(spark, dataset, f"{run_dir}/pairs")
     labels = written.groupBy("label").count().collect()
     if len(labels) < 2:
@@ -43,8 +66,9 @@ def _dataset(spark: SparkSession, run_dir: str) -> DataFrame:
     return read_dataset(spark, f"{run_dir}/pairs/pairs")
 
 
-def _features(spark: SparkSession, data_dir: str, run_dir: str) -> int:
-    features = featurize(_dataset(spark, run_dir), f"{run_dir}/features")
+def _features(spark: SparkSession, data_dir: str, run_dir: str, settings: RunSettings) -> int:
+    features = featurize(_dataset(spark, run_dir), f"{run_dir}/features", settings.train_ratio, settings.seed,
+                         num_features=settings.num_features, min_doc_freq=settings.min_doc_freq)
     return features.train.count() + features.test.count()
 
 
@@ -56,26 +80,27 @@ def _feature_set(spark: SparkSession, run_dir: str) -> FeatureSet:
                       f"{run_dir}/features")
 
 
-def _models(spark: SparkSession, data_dir: str, run_dir: str) -> int:
-    return compare_models(_feature_set(spark, run_dir), f"{run_dir}/models").count()
+def _models(spark: SparkSession, data_dir: str, run_dir: str, settings: RunSettings) -> int:
+    return compare_models(_feature_set(spark, run_dir), f"{run_dir}/models", settings.classifiers).count()
 
 
-def _tuning(spark: SparkSession, data_dir: str, run_dir: str) -> int:
+def _tuning(spark: SparkSession, data_dir: str, run_dir: str, settings: RunSettings) -> int:
     features = _feature_set(spark, run_dir)
     out = f"{run_dir}/tuning"
-    lr = tune_logistic_regression(features, out)
-    svc = tune_linear_svc(features, out)
+    sample = {"fraction": settings.tuning_fraction, "seed": settings.seed}
+    lr = tune_logistic_regression(features, out, **sample)
+    svc = tune_linear_svc(features, out, **sample)
     lr.grid.write.mode("overwrite").parquet(f"{out}/logistic_regression_grid")
     svc.grid.write.mode("overwrite").parquet(f"{out}/linear_svc_grid")
     export_csv(tuning_summary(lr, svc), f"{out}/tuning_report")
     return len(lr.model.avgMetrics) + len(svc.model.avgMetrics)
 
 
-def _quality(spark: SparkSession, data_dir: str, run_dir: str) -> int:
+def _quality(spark: SparkSession, data_dir: str, run_dir: str, settings: RunSettings) -> int:
     return write_quality_reports(_dataset(spark, run_dir), f"{run_dir}/quality").count()
 
 
-STAGE_RUNNERS: dict[str, Callable[[SparkSession, str, str], int]] = {
+STAGE_RUNNERS: dict[str, Callable[[SparkSession, str, str, RunSettings], int]] = {
     "pairs": _pairs,
     "features": _features,
     "models": _models,
@@ -102,18 +127,32 @@ def _mark_complete(spark: SparkSession, run_dir: str, stage: str, rows: int) ->
     marker.coalesce(1).write.mode("overwrite").json(_marker_path(run_dir, stage))
 
 
+def _claim(spark: SparkSession, run_dir: str, settings: RunSettings) -> None:
+    """Note the settings of a new run; refuse to go on with others, which would mix two runs."""
+    path = f"{run_dir}/_stages/settings"
+    try:
+        noted = [r.value for r in spark.read.text(path).collect()]
+    except AnalysisException:
+        noted = []
+    if not noted:  # new, or stopped before the note was whole
+        spark.createDataFrame([(repr(settings),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    elif noted != [repr(settings)]:
+        raise OtherSettingsError(f"{run_dir} was started with {noted[0]}")
+
+
 def run_stages(spark: SparkSession, data_dir: str, run_dir: str,
-               stop_after: str | None = None) -> DataFrame:
+               stop_after: str | None = None, settings: RunSettings = RunSettings()) -> DataFrame:
     """Run (or resume) the staged job in ``run_dir``; ``stage, output_rows`` per stage run.
 
     ``stop_after`` ends the run after the named stage, leaving the rest for a
-    later call on the same folder.
+    later call on the same folder.  A folder keeps the ``settings`` it was started with.
     """
+    _claim(spark, run_dir, settings)
     done = []
     for stage in STAGES:
         rows = completed_rows(spark, run_dir, stage)
         if rows is None:
-            rows = STAGE_RUNNERS[stage](spark, data_dir, run_dir)
+            rows = STAGE_RUNNERS[stage](spark, data_dir, run_dir, settings)
             _mark_complete(spark, run_dir, stage, rows)
         done.append((stage, int(rows)))
         if stage == stop_after:

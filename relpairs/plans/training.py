@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayesModel
@@ -121,18 +122,16 @@ def _release(trained: list[TrainedModel], inputs: list[DataFrame]) -> None:
         cached.unpersist()
 
 
-def compare_models(features: FeatureSet, out_dir: str) -> DataFrame:
-    """Fit, score, evaluate and save the three models; write and return the metrics."""
+def compare_models(features: FeatureSet, out_dir: str, names=MODEL_NAMES) -> DataFrame:
+    """Fit, score, evaluate and save the named models; write and return the metrics."""
     spark = features.train.sparkSession
-    trained, inputs = train_models(features)
+    trained, inputs = train_models(features, names)
     try:
-        rows = [metrics_row(t) for t in trained]
-        metrics = rows[0].unionByName(rows[1]).unionByName(rows[2])
-        confusion = None
+        metrics = reduce(DataFrame.unionByName, [metrics_row(t) for t in trained])
         for t in trained:
             save_model(t.model, f"{out_dir}/models/{t.name}")
-            part = MET.confusion_counts(t.predictions).select(F.lit(t.name).alias("model"), "*")
-            confusion = part if confusion is None else confusion.unionByName(part)
+        confusion = reduce(DataFrame.unionByName, [
+            MET.confusion_counts(t.predictions).select(F.lit(t.name).alias("model"), "*") for t in trained])
         export_csv(metrics, f"{out_dir}/metrics")
         confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion")
     finally:
