@@ -76,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 _RECORD = ("record_type string, record_id string, target_uri string, refers_to string, payload_digest string, "
-           "payload_bytes long, payload binary, file string, start long, place long, fragment binary")
+           "payload_bytes long, payload binary, problem string, file string, start long, place long, fragment binary")
 _SCHEMA = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind])
                      for name, kind in (part.split() for part in _RECORD.split(", "))])
 
@@ -91,21 +91,47 @@ def _unpacked(member: bytes) -> tuple[bytes, bool] | None:
     return (data, reader.eof) if data.startswith(b"WARC/") or (reader.eof and not data) else None
 
 
+def _length(stated: str | None) -> int | None:
+    return int(stated) if stated and stated.isascii() and stated.isdigit() else None
+
+
+def _headers(lines: str) -> dict[str, str]:
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines.split("\r\n")[1:])}
+
+
 def _parsed(data: bytes) -> dict | None:
     if not data:
         return None
-    top, _, block = data.partition(b"\r\n\r\n")
-    head = {k.strip().lower(): v.strip() for k, _, v in (
-        line.partition(":") for line in top.decode("utf-8", "replace").split("\r\n")[1:])}
-    block = block[:int(head.get("content-length", len(block)))]
+    top, _, rest = data.partition(b"\r\n\r\n")
+    head = _headers(top.decode("utf-8", "replace"))
+    length = _length(head.get("content-length"))
+    block = rest.removesuffix(b"\r\n\r\n") if length is None else rest[:length]
+    problem = ("no type" if not head.get("warc-type") else "no valid length" if length is None
+               else "shorter than its length" if len(block) < length else None)
     size = len(block)
     if head.get("content-type", "").startswith("application/http"):
         http, _, block = block.partition(b"\r\n\r\n")
-        stated = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-        size = int(stated[0]) if stated and head["warc-type"] == "revisit" else len(block)
+        stated = _headers(http.decode("latin-1"))
+        revisit = head.get("warc-type") == "revisit" and "content-length" in stated
+        size = _length(stated["content-length"]) if revisit else len(block)
     return {"record_type": head.get("warc-type"), "record_id": head.get("warc-record-id"),
             "target_uri": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to"),
-            "payload_digest": head.get("warc-payload-digest"), "payload_bytes": size, "payload": block}
+            "payload_digest": head.get("warc-payload-digest"), "payload_bytes": size, "payload": block, "problem": problem}
+
+
+def _incomplete(member: bytes, head_bytes: int = 1 << 16) -> dict | None:
+    """The headers of a record whose member ends early or is damaged; None if no record starts here."""
+    reader, data = zlib.decompressobj(31), b""
+    try:
+        for at in range(0, len(member), 64):  # what stands before the damage can still be read
+            data += reader.decompress(member[at:at + 64])
+            if len(data) > head_bytes:
+                break
+    except zlib.error:
+        pass
+    if not data.startswith(b"WARC/"):
+        return None
+    return _parsed(data) | {"payload": None, "payload_bytes": None, "problem": "incomplete"}
 
 
 def _members(pieces: Iterator[tuple[str, int, bytes]]) -> Iterator[dict]:
@@ -149,8 +175,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row per record of the gzip-compressed WARC files under ``path``.
 
     Columns: ``record_type``, ``record_id``, ``target_uri``, ``refers_to``,
-    ``payload_digest``, ``payload_bytes`` and ``payload``; for revisits the size is that
-    of the page they refer to.  Bytes that belong to no record are passed over.
+    ``payload_digest``, ``payload_bytes``, ``payload`` and ``problem``; for revisits the size is that
+    of the page they refer to, or null if they do not state it.  ``problem`` is null for whole
+    records.  Damaged ones say what is wrong; those that end early keep their headers and
+    have no payload.  Bytes that belong to no record are passed over.
     """
     # Files named *.gz come as they are, in one range each; Spark would unpack them and hide where members start.
     plain = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
@@ -178,7 +206,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         parts = parts.sort_values(["start", "place"])
         # Without its magic bytes, each part is again a candidate of one common range.
         found = _members((parts["file"].iloc[0], 1, part[len(MAGIC):]) for part in parts["fragment"])
-        return _frame([r for r in found if "fragment" not in r])
+        records = []
+        for record in found:
+            # Damaged records that follow each other come as one fragment.
+            records += [record] if "fragment" not in record else filter(None, (
+                _incomplete(MAGIC + start) for start in record["fragment"].split(MAGIC)[1:]))
+        return _frame(records)
 
     records = lines.mapInArrow(read, _RECORD)
     crossing = records.where("fragment is not null").groupBy("file").applyInPandas(join, _RECORD)

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from relpairs.llm.archives import MAGIC, archived_pages, read_archives, warc_record
+from relpairs.llm.archives import MAGIC, archived_pages, gzip_member, read_archives, warc_record
 from relpairs.llm.main_text import extract_main_text, main_text
 from relpairs.llm.vector_search import top_k, whole_vectors
 
@@ -48,6 +48,32 @@ def test_reader_finds_records_across_ranges(spark, tmp_path, name):
         (f"<urn:page:{i}>", body) for i, body in enumerate(bodies))
 
 
+def test_reader_marks_damaged_records_and_reads_on(spark, tmp_path):
+    # Records damaged on purpose, each between whole ones.
+    whole = warc_record(1, "u", b"whole", "x", None, "d")
+    length = next(line for line in whole.split(b"\r\n") if line.startswith(b"Content-Length"))
+    noise = np.random.default_rng(5).bytes(3000)
+    cut = gzip_member(warc_record(8, "u", noise, "x", None, "d"))[:-1500]
+    torn = bytearray(gzip_member(warc_record(9, "u", noise, "x", None, "d")))
+    torn[-6] ^= 255  # in the checksum
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: \r\n\r\n"
+    revisit = (b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Type: application/http\r\n"
+               b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http))
+    members = [
+        gzip_member(whole),
+        gzip_member(whole.replace(b"WARC-Type: response\r\n", b"").replace(b"page:1", b"page:2")),
+        gzip_member(whole.replace(length, b"Content-Length: many", 1).replace(b"page:1", b"page:3")),
+        gzip_member(whole.replace(length, b"Content-Length: 9999", 1).replace(b"page:1", b"page:4")),
+        gzip_member(revisit), cut, gzip_member(whole.replace(b"page:1", b"page:5")), bytes(torn),
+        gzip_member(whole.replace(b"page:1", b"page:6")), cut]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = sorted((int(r.record_id[10:-1]), r.problem, r.payload if r.payload is None else bytes(r.payload))
+                   for r in read_archives(spark, str(tmp_path)).collect())
+    assert found == [
+        (1, None, b"whole"), (2, "no type", b"whole"), (3, "no valid length", b"whole"), (4, "shorter than its length", b"whole\r\n\r\n"),
+        (5, None, b"whole"), (6, None, b"whole"), (7, None, b""), (8, "incomplete", None), (8, "incomplete", None), (9, "incomplete", None)]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     def page(i, body):
         return (i, f"http://site{i // 10}.org/{i}", "<html><head><title>t</title></head><body><nav><a>Menu</a></nav>"
