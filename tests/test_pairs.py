@@ -1,5 +1,7 @@
+import numpy as np
 from pyspark.sql import functions as F
 
+from relpairs.functions.draws import smallest_draws
 from relpairs.operators import pairs as P
 from relpairs.operators import sampling as S
 from relpairs.plans import dataset as D
@@ -58,6 +60,25 @@ def test_sample_negatives_ranks_by_keyed_draw(spark):
     assert got == expected
 
 
+def test_smallest_draws_equal_keyed_hashes_of_ids_of_any_length():
+    keys = ["1", "22", "é" * 30, "x" * 43, "x" * 44, "y" * 200]
+    items = sorted(["", "7", "12345678", "w" * 20, "v" * 120])
+    key, item, draw = smallest_draws("neg", keys, items, 2, barred=(np.array([0, 3]), np.array([1, 2])))
+    got = {(keys[a], items[b]): d for a, b, d in zip(key.tolist(), item.tolist(), draw.tolist(), strict=True)}
+    expected = {}
+    for a, name in enumerate(keys):
+        free = [other for b, other in enumerate(items) if (a, b) not in ((0, 1), (3, 2))]
+        ranked = sorted((keyed_u("neg", name, other), other) for other in free)[:2]
+        expected |= {(name, other): int(u * 2**32) for u, other in ranked}
+    assert got == expected
+
+
+def test_negatives_are_drawn_once_for_all_their_uses(spark):
+    pos = spark.createDataFrame([(str(q), "p1", 1) for q in range(9)], "qid string, docid string, label int")
+    negatives = S.sample_negatives(pos, _pool(spark, ["p1", "p2", "p3"]))
+    assert negatives.inputFiles() and all("/negatives/" in file for file in negatives.inputFiles())
+
+
 def test_chunked_pool_ranking_equals_single_array(spark):
     pool = _pool(spark, [f"p{i}" for i in range(57)])
     pos = spark.createDataFrame([(str(q), f"p{q}", 1) for q in range(25)],
