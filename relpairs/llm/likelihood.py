@@ -36,7 +36,7 @@ END_SHARE = 0.001
 # Bytes of text in which equal words are spelled once, and of words that share their arrays.
 PART_BYTES = 1 << 21
 SPELLED_BYTES = 1 << 18
-# Words up to this length are spelled together, and only they adjust the shares of pieces.
+# Words up to this length are spelled together, longer ones singly.
 SHORT = 64
 # Rounds of adjustment, and how many pieces of a corpus the vocabulary's own scores are worth.
 ROUNDS = 3
@@ -120,6 +120,8 @@ class Spelling:
                 shares = np.exp(terms + ahead[start, :k])
                 own = np.stack([pieces[i, :k, start + sizes[i] - 1] for i in use])
                 total += np.bincount(own.reshape(-1), shares.reshape(-1), len(total))
+        for i in np.flatnonzero(lengths > SHORT).tolist():
+            self._add_long(data[offsets[i]:offsets[i + 1]], total)
         return total
 
     def _lattices(self, data: np.ndarray, at: np.ndarray, lengths: np.ndarray):
@@ -148,27 +150,55 @@ class Spelling:
             ahead[end, :k] = _added(scores[use, :k, end - 1] + ahead[[end - sizes[i] for i in use], :k])
         return sizes, pieces, scores, ahead
 
-    def _long(self, word: np.ndarray) -> float:
-        """One word of any length, in blocks: only the last steps of the recursion are kept."""
+    def _ends(self, word: np.ndarray, block: int) -> list[list[tuple[int, int]]]:
+        """Size and number of the pieces that end at each of the next SPELLED_BYTES places of a word."""
+        base = max(0, block - self.sizes[-1])
+        data = word[base:block + SPELLED_BYTES]
+        arcs: list[list[tuple[int, int]]] = [[] for _ in range(len(data) - (block - base))]
+        for size in self.sizes:
+            starts = np.arange(max(0, block - base - size + 1), len(data) - size + 1)
+            if len(starts):
+                hit, found = self._arcs(data, starts, size)
+                for start, piece in zip(starts[hit].tolist(), found.tolist(), strict=True):
+                    arcs[start + size - 1 - (block - base)].append((size, piece))
+        return arcs
+
+    def _ahead(self, word: np.ndarray) -> Iterator[float]:
+        """The recursion's sum up to each place of one word of any length; only its last steps are kept."""
         reach = self.sizes[-1]
         ahead = [-math.inf] * (reach - 1) + [0.0]  # of the last ``reach`` places
         for block in range(0, len(word), SPELLED_BYTES):
-            base = max(0, block - reach)
-            data = word[base:block + SPELLED_BYTES]
-            arcs: list[list[tuple[int, float]]] = [[] for _ in range(len(data) - (block - base))]
-            for size in self.sizes:
-                first = max(0, block - base - size + 1)
-                starts = np.arange(first, len(data) - size + 1)
-                if len(starts):
-                    hit, found = self._arcs(data, starts, size)
-                    for start, value in zip(starts[hit].tolist(), self.scores[found].tolist(), strict=True):
-                        arcs[start + size - 1 - (block - base)].append((size, value))
-            for own in arcs:
-                terms = [ahead[-size] + value for size, value in own]
-                top = max(terms)
-                ahead.append(top + math.log(sum(math.exp(term - top) for term in terms)))
+            for own in self._ends(word, block):
+                ahead.append(_sum_of([ahead[-size] + float(self.scores[piece]) for size, piece in own]))
+                yield ahead[-1]
             ahead = ahead[-reach:]
-        return ahead[-1]
+
+    def _long(self, word: np.ndarray) -> float:
+        """Natural logarithm of the share of one word of any length."""
+        total = 0.0
+        for total in self._ahead(word):
+            pass
+        return total
+
+    def _add_long(self, word: np.ndarray, times: np.ndarray) -> None:
+        """Add how often each piece is expected in one word of any length; keeps two numbers per byte."""
+        ahead = np.zeros(len(word) + 1)
+        ahead[1:] = np.fromiter(self._ahead(word), float, len(word))
+        behind = np.full(len(word) + 1, -np.inf)
+        behind[-1] = -ahead[-1]
+        for block in range((len(word) - 1) // SPELLED_BYTES * SPELLED_BYTES, -1, -SPELLED_BYTES):
+            ends = self._ends(word, block)
+            for end in range(block + len(ends), block, -1):
+                for size, piece in ends[end - block - 1]:
+                    term = float(self.scores[piece] + behind[end])
+                    times[piece] += math.exp(ahead[end - size] + term)
+                    behind[end - size] = _sum_of([float(behind[end - size]), term])
+
+
+def _sum_of(terms: list[float]) -> float:
+    """Logarithm of the sum of a few numbers given by their logarithms."""
+    top = max(terms)
+    return top + math.log(sum(math.exp(term - top) for term in terms))
 
 
 @lru_cache(maxsize=2)

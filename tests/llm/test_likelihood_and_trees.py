@@ -55,6 +55,16 @@ def test_expected_pieces_of_a_word_cover_it(spelling):
     assert 1 <= one.sum() <= 4 and 1 <= two.sum() <= 6
 
 
+def test_long_words_adjust_pieces_as_short_ones_do(spelling, monkeypatch):
+    word = np.frombuffer(b" unbelievable-internationalisation", np.uint8)
+    together = spelling.expected(word, np.array([0, len(word)]))
+    monkeypatch.setattr(likelihood, "SHORT", 8)
+    monkeypatch.setattr(likelihood, "SPELLED_BYTES", 16)  # so that the word takes several blocks
+    alone = spelling.expected(word, np.array([0, len(word)]))
+    assert alone.sum() > 0
+    np.testing.assert_allclose(alone, together, atol=1e-9)
+
+
 def test_likelihood_counts_and_prefers_known_texts(spark, documents, texts, monkeypatch):
     monkeypatch.setattr(likelihood, "HEAD", 300)  # so that some words are frequent and some are not
     learned = F.col("doc_id") < 8
