@@ -18,18 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relpairs.functions.keyed import keyed_uniform
 from relpairs.llm.textarrays import chunks, map_texts, mix
 
 LENGTH = 4
-# Most labelled texts to learn from.
-SAMPLE_TEXTS = 100_000
 # An n-gram is frequent if it makes up this share of a language, so there are 20,000 at most.
 LEAST_SHARE = 5e-5
 SLOTS, PROBES = 1 << 18, 4
 UNKNOWN = "und"
-# Labelled texts to calibrate on, and the part of a language's median share that its texts must reach.
-CALIBRATION_TEXTS, LEAST_OF_MEDIAN = 5_000, 0.25
+# The part of a language's median share that its texts must reach.
+LEAST_OF_MEDIAN = 0.25
 
 
 @lru_cache(maxsize=1)
@@ -104,12 +101,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
-    """Build the filters from ``text`` and ``lang`` of a keyed sample of SAMPLE_TEXTS rows."""
+    """Build the filters from ``text`` and ``lang`` of all rows that have both."""
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
         "text is not null and lang is not null")
-    share = SAMPLE_TEXTS / max(1, labelled.count())
-    sample = labelled.where(keyed_uniform("language", F.xxhash64("text")) < share)
-    counts = sample.mapInArrow(_counted, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(
+    counts = labelled.mapInArrow(_counted, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(
         F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total"))
@@ -158,13 +153,13 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def least_shares(labelled: DataFrame, filters: LanguageFilters) -> dict[str, float]:
-    """The ``share`` that a text in each language has at least, by a keyed sample of labelled texts.
+    """The ``share`` that a text in each language has at least, by all labelled texts.
 
     Short texts and such with names or numbers have less than the median, but texts in
-    other languages and strings of random letters have far less.
+    other languages and strings of random letters have far less.  Shares are taken to four
+    decimals, so a median needs few distinct values, however many texts there are.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    part = CALIBRATION_TEXTS / max(1, labelled.count())
-    found = identify_languages(labelled.where(keyed_uniform("shares", F.xxhash64("text")) < part), filters)
-    medians = dict(found.where("lang = lang_pred").groupBy("lang").agg(F.median("share")).collect())
+    found = identify_languages(labelled, filters).where("lang = lang_pred")
+    medians = dict(found.groupBy("lang").agg(F.median(F.round("share", 4))).collect())
     return {name: LEAST_OF_MEDIAN * medians.get(name, 0.0) for name in filters.languages}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import select_language
 from relpairs.llm.components import components
 from relpairs.llm.fingerprints import fingerprint_edits
-from relpairs.llm.language import identify_languages, learn_languages
+from relpairs.llm.language import LEAST_OF_MEDIAN, identify_languages, learn_languages, least_shares
 from relpairs.llm.licenses import PHRASES, scan_licenses
 from relpairs.llm.members import perhaps_in
 from relpairs.llm.near_duplicates import _rare_meetings, near_duplicates
@@ -259,3 +259,18 @@ def test_equal_words_hash_alike_wherever_they_stand():
     hashes = span_hashes(data, places, places + len(word))
     assert len(set(hashes[[0, 1, 2, 4]].tolist())) == 1
     assert hashes[3] != hashes[0]
+
+
+def test_least_shares_count_every_labelled_text(spark):
+    # Made up: one sentence per language with a different string of letters in each text.
+    number = F.translate(F.xxhash64("id").cast("string"), "0123456789-", "qwxzjkvbgpf")
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 2 == 0, "en").otherwise("de").alias("lang"),
+        F.concat(F.when(F.col("id") % 2 == 0, "the weather was fine and we went home ").otherwise(
+            "das Wetter war gut und wir gingen heim "), F.substring(number, F.lit(1), F.col("id") % 17)).alias("text"))
+    filters = learn_languages(rows)
+    found = identify_languages(rows, filters).where("lang = lang_pred").select("lang", "share").toPandas()
+    assert len(found) == 6000
+    medians = found.groupby("lang")["share"].median()
+    assert least_shares(rows, filters) == pytest.approx(
+        {name: LEAST_OF_MEDIAN * medians[name] for name in ("de", "en")}, abs=LEAST_OF_MEDIAN * 1e-4)
