@@ -1,5 +1,8 @@
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 
+from relpairs.operators import models as M
 from relpairs.plans import experiments as E
 from relpairs.plans.features import features_from
 
@@ -22,3 +25,19 @@ def test_tuning_laws(spark, small_dir, tmp_path):
     summary = {r.model: r for r in E.tuning_summary(lr, svc).collect()}
     assert summary["logistic_regression"].grid_points == 4
     assert summary["linear_svc"].grid_points == 2 and summary["linear_svc"].best_elastic_net is None
+
+
+def test_search_leaves_memory_to_the_fits(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(validator, rows):
+        raise Seen(rows.columns, rows.storageLevel.useMemory)
+
+    monkeypatch.setattr(E.CrossValidator, "fit", fit)
+    rows = spark.createDataFrame(
+        [(f"q{i}", "d", float(i % 2), Vectors.sparse(8, {i % 2: 1.0}), i % 3) for i in range(6)],
+        ["qid", "docid", "label", "features", "fold"])
+    with pytest.raises(Seen) as seen:
+        E.cross_validate(M.linear_svc(), [("regParam", (0.01, 0.1))], rows)
+    assert seen.value.args == (["label", "fold", "compact_features"], False)
