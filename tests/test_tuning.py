@@ -32,12 +32,20 @@ def test_search_leaves_memory_to_the_fits(spark, monkeypatch):
         pass
 
     def fit(validator, rows):
-        raise Seen(rows.columns, rows.storageLevel.useMemory)
+        raise Seen(validator.getParallelism(), rows.columns, rows.storageLevel.useMemory)
 
     monkeypatch.setattr(E.CrossValidator, "fit", fit)
+    monkeypatch.setattr(E, "MAX_ROWS_PER_CORE", 6 / spark.sparkContext.defaultParallelism)
     rows = spark.createDataFrame(
         [(f"q{i}", "d", float(i % 2), Vectors.sparse(8, {i % 2: 1.0}), i % 3) for i in range(6)],
         ["qid", "docid", "label", "features", "fold"])
     with pytest.raises(Seen) as seen:
         E.cross_validate(M.linear_svc(), [("regParam", (0.01, 0.1))], rows)
-    assert seen.value.args == (["label", "fold", "compact_features"], False)
+    assert seen.value.args == (1, ["label", "fold", "compact_features"], False)
+
+
+def test_fits_at_once():
+    assert E.fits_at_once(300_000, 8, 4) == 4
+    assert E.fits_at_once(5_000_000, 12, 4) == 2
+    assert E.fits_at_once(16_000_000, 12, 4) == 1
+    assert E.fits_at_once(0, 8, 4) == 4
