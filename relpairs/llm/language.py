@@ -160,6 +160,8 @@ def least_shares(labelled: DataFrame, filters: LanguageFilters) -> dict[str, flo
     decimals, so a median needs few distinct values, however many texts there are.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    found = identify_languages(labelled, filters).where("lang = lang_pred")
-    medians = dict(found.groupBy("lang").agg(F.median(F.round("share", 4))).collect())
-    return {name: LEAST_OF_MEDIAN * medians.get(name, 0.0) for name in filters.languages}
+    found = identify_languages(labelled, filters)
+    # A filter on the prediction would be pushed below it and predict every text twice, in two Python workers.
+    share = F.when(F.col("lang") == F.col("lang_pred"), F.round("share", 4))
+    medians = dict(found.groupBy("lang").agg(F.median(share)).collect())
+    return {name: LEAST_OF_MEDIAN * (medians.get(name) or 0.0) for name in filters.languages}

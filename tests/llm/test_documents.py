@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import select_language
 from relpairs.llm.components import components
 from relpairs.llm.fingerprints import fingerprint_edits
-from relpairs.llm.language import LEAST_OF_MEDIAN, identify_languages, learn_languages, least_shares
+from relpairs.llm.language import LEAST_OF_MEDIAN, LanguageFilters, identify_languages, learn_languages, least_shares
 from relpairs.llm.licenses import PHRASES, scan_licenses
 from relpairs.llm.members import perhaps_in
 from relpairs.llm.near_duplicates import _rare_meetings, near_duplicates
@@ -274,3 +274,18 @@ def test_least_shares_count_every_labelled_text(spark):
     medians = found.groupby("lang")["share"].median()
     assert least_shares(rows, filters) == pytest.approx(
         {name: LEAST_OF_MEDIAN * medians[name] for name in ("de", "en")}, abs=LEAST_OF_MEDIAN * 1e-4)
+
+
+def test_least_shares_predict_every_text_once(spark):
+    predicted = spark.sparkContext.accumulator(0)
+
+    class Counting(LanguageFilters):
+        def hits(self, rows, ngrams, count):
+            predicted.add(count)
+            return LanguageFilters.hits(self, rows, ngrams, count)
+
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")]
+    rows = spark.createDataFrame(texts * 10, "text string, lang string")
+    filters = learn_languages(rows)
+    least_shares(rows, Counting(filters.languages, filters.table, filters.false_rates))
+    assert predicted.value == 20
